@@ -282,3 +282,26 @@ def period_ages(pen_periods: DataFrame, pen_weights: DataFrame) -> DataFrame:
     g = growth_frame(pen_periods, None, pen_weights)
     return g.select(*PEN_PERIOD, F.col("start_d").alias("start_date"), "end_date",
                     "age_start", "age_end")
+
+
+# --------------------------------------------------------------------------
+# death timeline
+# --------------------------------------------------------------------------
+
+def death_timeline(deaths: DataFrame) -> DataFrame:
+    """One row per death with daily and cumulative death counts of its pen.
+
+    Deaths without a date are listed but not counted. The cumulative count
+    uses a range frame on the date, so deaths of the same day share it.
+    """
+    d = death_records(deaths)
+    pen_day = Window.partitionBy("study_id", "pen", "death_date")
+    upto_day = Window.partitionBy("study_id", "pen").orderBy("death_date").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    dated = F.col("death_date").isNotNull()
+    return d.select(
+        "study_id", "pen", "row_no",
+        F.concat(F.lit("P"), F.col("period").cast("string")).alias("APHASE"),
+        F.col("death_date").alias("ADT"), F.col("death_day").alias("AGED"),
+        F.when(dated, F.count("death_date").over(pen_day)).alias("NUMD"),
+        F.when(dated, F.count("death_date").over(upto_day)).alias("NUMD_CUM"))
