@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from henhouse.functions.keys import study_id
 from henhouse.functions.text import trim_ws
 from henhouse.operators import protocol as P
+from henhouse.sources.sinks import cut_lineage
 
 #: Protocol labels and their TA parameter codes.
 TA_CODES = {"Dose": "DIECPUR", "DoseU": "DIECPURU", "Items": "TRT", "Lots": "REFPT",
@@ -52,12 +53,14 @@ def arm_columns(block: DataFrame) -> DataFrame:
     feeds = P.base_feeds(block).select("source_file", "col_no", "base_code", "base_name")
     cols = cols.join(feeds, ["source_file", "col_no"], "left")
     arm_no = trim_ws(F.col("Régimes"))
-    return cols.select(
+    # One row per arm column: small next to the protocol cells, read by every
+    # TA parser, so it is materialised once instead of re-planned per use.
+    return cut_lineage(cols.select(
         "source_file", "study_code", study_id(F.col("study_code")).alias("STUDYID"), "col_no",
         arm_no.alias("arm"), F.concat(F.lit("T"), arm_no).alias("ARMCD"),
         F.col("Items").alias("item"), F.col("Dose").alias("dose"), F.col("Lots").alias("lots"),
         F.col("N° Cde").alias("orders"), F.col("MP principale").alias("feed"),
-        "base_code", "base_name")
+        "base_code", "base_name"))
 
 
 def arm_label(item: Column, base_name: Column) -> Column:
@@ -216,7 +219,7 @@ def trial_arms_with_errors(block: DataFrame) -> tuple[DataFrame, DataFrame]:
                      .when(F.col("mode") == "+", F.greatest(non_date_max, F.lit(1)))
                      .otherwise(F.lit(1)))
     before = arm_w.orderBy("col_no").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("seq_offset", F.coalesce(F.sum("n_seq").over(before), F.lit(0)))
+    c = cut_lineage(c.withColumn("seq_offset", F.coalesce(F.sum("n_seq").over(before), F.lit(0))))
 
     errors = (c.where(F.col("mode") == "mixed")
               .select("STUDYID", "source_file", F.lit("trial_arms").alias("stage"),
@@ -267,7 +270,7 @@ def trial_arms_with_errors(block: DataFrame) -> tuple[DataFrame, DataFrame]:
                    F.col("TASEQ").cast("int").alias("TASEQ"),
                    F.col("TAGRPID").cast("int").alias("TAGRPID"), "TAPARMCD",
                    F.col("TAVAL").cast("string").alias("TAVAL"))
-    return ta, errors
+    return cut_lineage(ta), cut_lineage(errors)
 
 
 def trial_arms(block: DataFrame) -> DataFrame:
@@ -290,6 +293,6 @@ def sequence_phases(block: DataFrame) -> DataFrame:
 def arm_audit(block: DataFrame) -> DataFrame:
     """One review row per arm column: number, label, raw item and base feed."""
     c = arm_columns(block)
-    return c.select("STUDYID", "source_file", "col_no", "arm", "ARMCD",
+    return c.select("STUDYID", "source_file", "col_no", F.col("arm").alias("arm_no"), "ARMCD",
                     arm_label(F.col("item"), F.col("base_name")).alias("ARM"),
                     F.col("item").alias("item_raw"), "base_code", "base_name")

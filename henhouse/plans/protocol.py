@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from henhouse.operators import protocol as P
 from henhouse.operators import summary as S
+from henhouse.sources.sinks import cut_lineage
 from henhouse.sources.tables import read_table
 
 
 def block(spark: SparkSession, root: str) -> DataFrame:
-    """First block of every protocol grid, tagged with its study code."""
-    return P.protocol_block(read_table(spark, root, "protocol_cells"))
+    """First block of every protocol grid, tagged with its study code.
+
+    Every protocol parser reads the block several times (labels, widths,
+    milestones, base feeds), so it is materialised once in the shared
+    checkpoint folder rather than re-derived from the cells at each use.
+    """
+    return cut_lineage(P.protocol_block(read_table(spark, root, "protocol_cells")))
 
 
 def _codes(spark: SparkSession, root: str) -> DataFrame:
