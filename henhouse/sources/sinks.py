@@ -171,3 +171,56 @@ def append_batch(old: DataFrame, new: DataFrame, index_col: str = "STUDY_idx",
                         F.count(F.when(F.col("_origin") == 0, 1)).alias("old_rows"),
                         F.count(F.lit(1)).alias("total_rows"))
     return numbered.drop("_origin"), report
+
+
+def _append_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """New, old and total row counts of an append, in one aggregation."""
+    tagged = (old.select(F.lit(0).alias("_origin"))
+              .unionByName(new.select(F.lit(1).alias("_origin"))))
+    return tagged.agg(F.count(F.when(F.col("_origin") == 1, 1)).alias("new_rows"),
+                      F.count(F.when(F.col("_origin") == 0, 1)).alias("old_rows"),
+                      F.count(F.lit(1)).alias("total_rows"))
+
+
+def append_batches(spark: SparkSession, current_root: str, table_names: list[str],
+                   batches: dict[str, DataFrame], target_root: str, *,
+                   index_col: str = "STUDY_idx", fmt: str = "parquet") -> DataFrame:
+    """Append each new batch to the model table its name routes to.
+
+    ``current_root`` holds one folder per model table (as written by
+    :func:`export_model`); ``table_names`` lists them in routing order. A
+    batch goes to the first table whose name occurs in the batch name; a
+    batch matching none is reported with a null table and not written.
+    Rows are appended without deduplication, and a table carrying
+    ``index_col`` is renumbered with its old rows first. Updated tables are
+    written under ``target_root``, which must differ from ``current_root``;
+    the report has one row per target table with the new, old and total
+    row counts.
+    """
+    if os.path.abspath(current_root) == os.path.abspath(target_root):
+        raise ValueError("target_root must differ from current_root")
+    names = spark.createDataFrame([(b,) for b in batches], "batch string")
+    # One row per batch name: routing is metadata, a handful of names.
+    routes = {r["batch"]: r["target"] for r in route_batches(names, table_names).collect()}
+    grouped: dict[str, list[str]] = {}
+    for batch, target in routes.items():
+        if target is not None:
+            grouped.setdefault(target, []).append(batch)
+    schema = "batch string, table string, new_rows bigint, old_rows bigint, total_rows bigint"
+    out = spark.createDataFrame([(b, None, None, None, None)
+                                 for b, t in routes.items() if t is None], schema)
+    for target, batch_list in grouped.items():
+        old = spark.read.format(fmt).load(os.path.join(current_root, target))
+        new = batches[batch_list[0]]
+        for b in batch_list[1:]:
+            new = new.unionByName(batches[b], allowMissingColumns=True)
+        if index_col in old.columns:
+            combined, _ = append_batch(old, new, index_col)
+        else:
+            combined = old.unionByName(new, allowMissingColumns=True)
+        combined.write.mode("overwrite").format(fmt).save(os.path.join(target_root, target))
+        counts = _append_counts(old, new).select(
+            F.lit(", ".join(sorted(batch_list))).alias("batch"), F.lit(target).alias("table"),
+            "new_rows", "old_rows", "total_rows")
+        out = out.unionByName(counts)
+    return out
