@@ -22,6 +22,7 @@ from henhouse.operators import quality as Q
 from henhouse.operators import subjects as D
 from henhouse.plans import cleaning, protocol, subjects
 from henhouse.sources import sinks
+from henhouse.sources import workbooks as W
 from henhouse.sources.tables import read_table
 
 #: Declared layout of the feeding-period (FP) table.
@@ -215,3 +216,19 @@ def batch_errors(spark: SparkSession, root: str) -> DataFrame:
 def subject_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Temporary DM subject keys shared by several birds."""
     return D.key_collisions(subjects.demographics(spark, root))
+
+
+def workbook_ingest_job(spark: SparkSession, folder: str, location: str | None = None,
+                        sheets: list[str] | None = None) -> DataFrame:
+    """Decode every workbook under ``folder`` and publish the cells and the failures.
+
+    Each file is decoded once: the decoded stream is materialised in the
+    shared checkpoint folder, then split into ``workbook_cells`` (one row per
+    non-blank cell) and ``workbook_errors`` (one row per unreadable file).
+    Returns the published cells table.
+    """
+    decoded = sinks.cut_lineage(W.read_workbooks(spark, folder, sheets))
+    errors = W.workbook_errors(decoded)
+    sinks.publish_table(errors, "workbook_errors", location=location, schema=errors.schema)
+    cells = W.workbook_cells(decoded)
+    return sinks.publish_table(cells, "workbook_cells", location=location, schema=cells.schema)

@@ -59,3 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to the Python workers by value.
+
+    Functions run inside tasks (pandas UDFs, ``mapInPandas``) are normally
+    pickled by reference, which needs the package installed on every
+    executor. Pickling the defining module by value lets a job run from a
+    plain checkout as well as from an installed wheel.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
