@@ -35,13 +35,14 @@ def weight_columns(columns: list[str]) -> dict[str, int]:
 def weighings_long(sheet: DataFrame, id_columns: list[str]) -> DataFrame:
     """One row per bird and weighing, with ``period`` and ``weight``.
 
-    Cells left blank (a bird that died, or was not weighed) yield no row.
+    Cells left blank (a bird that died, or was not weighed) and text that is
+    not a number yield no row.
     Columns that are neither identifiers nor live weights are dropped.
     """
     periods = weight_columns(sheet.columns)
     if not periods:
         raise ValueError("sheet has no live-weight columns")
-    values = [F.col(f"`{c}`").cast("double").alias(c) for c in periods]
+    values = [F.col(f"`{c}`").try_cast("double").alias(c) for c in periods]
     typed = sheet.select(*[F.col(f"`{c}`") for c in id_columns], *values)
     long = typed.unpivot(id_columns, list(periods), "header", "weight")
     period_of = F.create_map(*[x for c, p in periods.items() for x in (F.lit(c), F.lit(p))])
