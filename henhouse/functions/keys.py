@@ -23,8 +23,17 @@ DEFAULT_SITE = "S01"
 
 
 def pad_number(value: Column, width: int) -> Column:
-    """Zero-pad an integer to at least ``width`` digits without truncating."""
-    return F.when(value.isNotNull(), F.format_string(f"%0{width}d", value.cast("long")))
+    """Zero-pad an integer to at least ``width`` characters without truncating.
+
+    Same text as ``%0<width>d`` (a minus sign counts toward the width), built
+    from string functions so it stays cheap on every row.
+    """
+    v = value.cast("long")
+    digits = F.abs(v).cast("string")
+
+    def padded(n: int) -> Column:
+        return F.when(F.length(digits) >= n, digits).otherwise(F.lpad(digits, n, "0"))
+    return F.when(v >= 0, padded(width)).when(v < 0, F.concat(F.lit("-"), padded(width - 1)))
 
 
 def _full_year(year: Column) -> Column:
@@ -36,25 +45,27 @@ def _full_year(year: Column) -> Column:
 def dashed_study_id(code: Column) -> Column:
     """Canonical id of a dashed code, null when the code is not dashed."""
     c = trim_ws(code)
-    year = F.regexp_extract(c, DASHED, 1)
-    number = F.regexp_extract(c, DASHED, 2)
-    letters = F.regexp_extract(c, DASHED, 3)
+    parts = F.split(c, "-")
     return F.when(c.rlike(DASHED), F.concat_ws(
-        "-", _full_year(year), letters, pad_number(number.cast("long"), 3)))
+        "-", _full_year(F.get(parts, 0)), F.get(parts, 2),
+        pad_number(F.get(parts, 1).cast("long"), 3)))
 
 
 def compact_study_id(code: Column) -> Column:
     """Canonical id of a compact code, null when the code is not compact."""
     c = trim_ws(code)
-    year = F.regexp_extract(c, COMPACT, 1)
-    letters = F.regexp_extract(c, COMPACT, 2)
-    number = F.regexp_extract(c, COMPACT, 3)
     return F.when(c.rlike(COMPACT), F.concat_ws(
-        "-", F.concat(F.lit("20"), year), letters, pad_number(number.cast("long"), 3)))
+        "-", F.concat(F.lit("20"), F.substring(c, 1, 2)), F.regexp_extract(c, COMPACT, 2),
+        pad_number(F.regexp_extract(c, COMPACT, 3).cast("long"), 3)))
 
 
 def study_id(code: Column) -> Column:
-    """Canonical study id of a raw code; an unrecognised code is kept trimmed."""
+    """Canonical study id of a raw code; an unrecognised code is kept trimmed.
+
+    Evaluated on every row of the large tables, so each branch does one
+    pattern test and then cheap splits; the branches run only when their
+    test passes.
+    """
     return F.coalesce(dashed_study_id(code), compact_study_id(code), trim_ws(code))
 
 

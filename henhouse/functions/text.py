@@ -7,13 +7,22 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Unicode whitespace at either end of a text (spaces, tabs, newlines, NBSP).
-_EDGE_WS = r"^[\s\x{FEFF}]+|[\s\x{FEFF}]+$"
+#: Unicode whitespace (the White_Space property: tabs and line breaks
+#: U+0009-U+000D, space, U+0085, no-break space U+00A0, U+1680, the spaces
+#: U+2000-U+200A, line and paragraph separators U+2028-U+2029, U+202F,
+#: U+205F, ideographic space U+3000) plus the byte-order mark U+FEFF.
+WHITESPACE = "".join(chr(c) for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680,
+                                      *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
+                                      0x3000, 0xFEFF])
 
 
 def trim_ws(col: Column) -> Column:
-    """Strip leading and trailing Unicode whitespace; null stays null."""
-    return F.regexp_replace(col, "(?U)" + _EDGE_WS, "")
+    """Strip leading and trailing Unicode whitespace; null stays null.
+
+    A character-set trim rather than a regular expression: it runs on every
+    row of the largest tables, inside generated code.
+    """
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def first_digits(col: Column) -> Column:

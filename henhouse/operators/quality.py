@@ -219,22 +219,32 @@ def schema_drift(headers: DataFrame, expected: list[str]) -> DataFrame:
 # profiles
 # --------------------------------------------------------------------------
 
+def _rekeyed(df: DataFrame) -> DataFrame:
+    """Replace the raw study code by the canonical id on a small key set."""
+    return df.withColumn("study_id", study_id(F.col("study_code"))).drop("study_code")
+
+
 def value_profile(weighings: DataFrame) -> DataFrame:
-    """Rows, pens, birds, periods and null weights per study (exact)."""
-    w = weighings.withColumn("study_id", study_id(F.col("study_code")))
-    per_row = w.dropDuplicates(["study_id", "row_no"])
-    rows = per_row.groupBy("study_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("weight").isNull()).alias("n_null_weight"))
-    # Distinct counts are computed from small pre-aggregated key sets, so a
-    # large study does not build one huge distinct set in a single task.
-    pens = w.select("study_id", "pen").distinct().groupBy("study_id").agg(
-        F.count("pen").alias("n_pens"))
-    birds = (w.select("study_id", "pen", "animal_no").distinct()
-             .groupBy("study_id")
-             .agg(F.count(F.when(F.col("animal_no").isNotNull(), F.col("pen"))).alias("n_birds")))
-    periods = w.select("study_id", "period").distinct().groupBy("study_id").agg(
-        F.count("period").alias("n_periods"))
+    """Rows, pens, birds, periods and null weights per study (exact).
+
+    Each count first reduces the weighings to a distinct key set on the raw
+    study code (map-side partial aggregation, so the shuffles carry keys, not
+    rows); the canonical id, a handful of regular expressions per value, is
+    then computed on those small sets only. Codes spelt differently for one
+    study are merged before the distinct counts, and keys include the pen,
+    so a study holding a large share of the rows still spreads over tasks.
+    """
+    rows = (weighings.select("row_no", "study_code", "weight").dropDuplicates(["row_no"])
+            .groupBy("study_code").agg(F.count("*").alias("n_rows"),
+                                       F.count_if(F.col("weight").isNull()).alias("n_null_weight")))
+    rows = _rekeyed(rows).groupBy("study_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_null_weight").alias("n_null_weight"))
+    pens = _rekeyed(weighings.select("study_code", "pen").distinct()).groupBy("study_id").agg(
+        F.count_distinct("pen").alias("n_pens"))
+    birds = (_rekeyed(weighings.select("study_code", "pen", "animal_no").distinct())
+             .groupBy("study_id").agg(F.count_distinct("pen", "animal_no").alias("n_birds")))
+    periods = _rekeyed(weighings.select("study_code", "period").distinct()).groupBy("study_id").agg(
+        F.count_distinct("period").alias("n_periods"))
     return (rows.join(pens, "study_id", "left").join(birds, "study_id", "left")
             .join(periods, "study_id", "left")
             .select("study_id", "n_rows", "n_pens", "n_birds", "n_periods", "n_null_weight"))
