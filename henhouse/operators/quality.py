@@ -219,9 +219,19 @@ def schema_drift(headers: DataFrame, expected: list[str]) -> DataFrame:
 # profiles
 # --------------------------------------------------------------------------
 
-def _rekeyed(df: DataFrame) -> DataFrame:
-    """Replace the raw study code by the canonical id on a small key set."""
-    return df.withColumn("study_id", study_id(F.col("study_code"))).drop("study_code")
+def study_id_map(df: DataFrame) -> DataFrame:
+    """(study_code, study_id) for every distinct raw code of ``df``.
+
+    One row per spelling of a study code: thousands at most, whatever the
+    size of ``df``, so joins against it are broadcast by the adaptive planner.
+    """
+    codes = df.select("study_code").where(F.col("study_code").isNotNull()).distinct()
+    return codes.withColumn("study_id", study_id(F.col("study_code")))
+
+
+def _rekeyed(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Replace the raw study code of a reduced key set by the canonical id."""
+    return df.join(ids, "study_code").drop("study_code")
 
 
 def value_profile(weighings: DataFrame) -> DataFrame:
@@ -229,22 +239,25 @@ def value_profile(weighings: DataFrame) -> DataFrame:
 
     Each count first reduces the weighings to a distinct key set on the raw
     study code (map-side partial aggregation, so the shuffles carry keys, not
-    rows); the canonical id, a handful of regular expressions per value, is
-    then computed on those small sets only. Codes spelt differently for one
-    study are merged before the distinct counts, and keys include the pen,
-    so a study holding a large share of the rows still spreads over tasks.
+    rows). The canonical id is then joined in from the map of distinct codes,
+    so its regular expressions run once per spelling instead of once per
+    row, and codes spelt differently for one study are merged before the
+    counts. Keys include the pen, so a study holding a large share of the
+    rows still spreads over tasks.
     """
+    ids = study_id_map(weighings)
     rows = (weighings.select("row_no", "study_code", "weight").dropDuplicates(["row_no"])
             .groupBy("study_code").agg(F.count("*").alias("n_rows"),
                                        F.count_if(F.col("weight").isNull()).alias("n_null_weight")))
-    rows = _rekeyed(rows).groupBy("study_id").agg(
+    rows = _rekeyed(rows, ids).groupBy("study_id").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_null_weight").alias("n_null_weight"))
-    pens = _rekeyed(weighings.select("study_code", "pen").distinct()).groupBy("study_id").agg(
-        F.count_distinct("pen").alias("n_pens"))
-    birds = (_rekeyed(weighings.select("study_code", "pen", "animal_no").distinct())
-             .groupBy("study_id").agg(F.count_distinct("pen", "animal_no").alias("n_birds")))
-    periods = _rekeyed(weighings.select("study_code", "period").distinct()).groupBy("study_id").agg(
-        F.count_distinct("period").alias("n_periods"))
+    pens = (_rekeyed(weighings.select("study_code", "pen").distinct(), ids).distinct()
+            .groupBy("study_id").agg(F.count("pen").alias("n_pens")))
+    birds = (_rekeyed(weighings.select("study_code", "pen", "animal_no").distinct(), ids).distinct()
+             .groupBy("study_id")
+             .agg(F.count(F.when(F.col("animal_no").isNotNull(), F.col("pen"))).alias("n_birds")))
+    periods = (_rekeyed(weighings.select("study_code", "period").distinct(), ids).distinct()
+               .groupBy("study_id").agg(F.count("period").alias("n_periods")))
     return (rows.join(pens, "study_id", "left").join(birds, "study_id", "left")
             .join(periods, "study_id", "left")
             .select("study_id", "n_rows", "n_pens", "n_birds", "n_periods", "n_null_weight"))
