@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, study_id
+from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, study_id, with_study_id_joined
 from henhouse.functions.text import to_long
 
 BIRD = ["study_id", "pen", "animal_no"]
@@ -33,7 +33,7 @@ def _first_nn(c: str) -> Column:
 
 def animal_roster(weighings: DataFrame) -> DataFrame:
     """One row per bird: first treatment, arm, birth date and ring; earliest weighing."""
-    w = (weighings.withColumn("study_id", study_id(F.col("study_code")))
+    w = (with_study_id_joined(weighings)
          .where(F.col("pen").isNotNull() & F.col("animal_no").isNotNull()))
     return (w.repartition(*BIRD).dropDuplicates(BIRD + ["row_no"])
             .groupBy(*BIRD)
@@ -101,7 +101,7 @@ _DEAD_OR_SPARE = r"(?i)mort|remplacant"
 
 def subject_identifiers(weighings: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """SEND SI: temporary key of every ringed bird mapped to its ring-based key."""
-    w = weighings.withColumn("study_id", study_id(F.col("study_code")))
+    w = with_study_id_joined(weighings)
 
     def live(c: str) -> Column:
         return F.when(~F.col(c).rlike(_DEAD_OR_SPARE), F.col(c))

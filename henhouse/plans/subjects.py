@@ -8,7 +8,7 @@ from henhouse.operators import analysis as A
 from henhouse.operators import feed_weights as FW
 from henhouse.operators import growth as G
 from henhouse.operators import subjects as D
-from henhouse.plans.protocol import trial_summary
+from henhouse.plans.protocol import study_attribute_parameters
 from henhouse.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def animal_roster(spark: SparkSession, root: str) -> DataFrame:
 
 def study_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Trial-summary values pivoted per study."""
-    return D.study_attributes(trial_summary(spark, root))
+    return D.study_attributes(study_attribute_parameters(spark, root))
 
 
 def demographics(spark: SparkSession, root: str) -> DataFrame:
