@@ -174,10 +174,13 @@ def validate_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def quarantine_split(df: DataFrame, rules: list[Rule], mapping: dict[str, str] | None = None,
-                     warn: bool = True) -> tuple[DataFrame, DataFrame]:
+                     warn: bool = True, materialise: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split rows into (clean, failed); failed rows carry ``fail_reason``.
 
     Columns are remapped, checked against the rules, validated and lower-cased.
+    With ``materialise`` the checked rows are written once to the shared
+    checkpoint folder, so writing both sides reads them instead of repeating
+    the scan, the de-duplication shuffle and the validation per side.
     """
     if mapping:
         df = remap_columns(df, mapping, warn)
@@ -187,6 +190,10 @@ def quarantine_split(df: DataFrame, rules: list[Rule], mapping: dict[str, str] |
             warnings.warn(f"ruled columns missing from the data: {missing}")
     checked = validate_rows(df, rules)
     checked = checked.toDF(*[c.lower() for c in checked.columns])
+    if materialise:
+        from henhouse.sources.sinks import cut_lineage
+
+        checked = cut_lineage(checked)
     clean = checked.where(F.size("fail_reasons") == 0).drop("fail_reasons")
     failed = (checked.where(F.size("fail_reasons") > 0)
               .withColumn("fail_reason", F.array_join("fail_reasons", "; "))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, study_id, with_study_id_joined
+from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, with_study_id_joined
 from henhouse.functions.text import to_long
 
 BIRD = ["study_id", "pen", "animal_no"]
@@ -129,7 +129,7 @@ def subject_identifiers_ringed(weighings: DataFrame, site: str = DEFAULT_SITE) -
     Rows whose ring 1 is null or exactly ``mort`` (any case) are dropped; a
     null starting id forms its own group.
     """
-    w = (weighings.withColumn("study_id", study_id(F.col("study_code")))
+    w = (with_study_id_joined(weighings)
          .where(F.col("ring_1").isNotNull() & (F.lower("ring_1") != "mort")))
     key = ["study_id", "pen", "ring_1", "ring_start"]
     g = (w.dropDuplicates(["row_no"]).groupBy(*key)

@@ -125,9 +125,11 @@ def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
                          "fail_reason")
 
 
-def quarantine_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_sides(spark: SparkSession, root: str,
+                     materialise: bool = False) -> tuple[DataFrame, DataFrame]:
     """(clean, failed) weighings under the ring rules, one row per record."""
-    return Q.quarantine_split(_weighing_rows(spark, root), RING_RULES, warn=False)
+    return Q.quarantine_split(_weighing_rows(spark, root), RING_RULES, warn=False,
+                              materialise=materialise)
 
 
 def value_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -127,7 +127,7 @@ def quarantine_split(spark: SparkSession, root: str, location: str | None = None
     (failed rows with reasons); the clean table ``weighings_valid`` is
     published only when no row failed. Returns the quarantined rows.
     """
-    clean, failed = cleaning.quarantine_sides(spark, root)
+    clean, failed = cleaning.quarantine_sides(spark, root, materialise=True)
     clean = sinks.publish_table(clean, "weighings_checked", location=location, schema=clean.schema)
     failed = sinks.publish_table(failed, "weighings_quarantine", location=location,
                                  schema=failed.schema)
