@@ -104,9 +104,9 @@ def with_study_id_joined(df, max_codes: int = MAX_BROADCAST_CODES):
     within ``max_codes`` it is broadcast (no shuffle of ``df``), otherwise
     the id is computed on every row.
     """
-    from henhouse.sources.sinks import cut_lineage
+    from henhouse.sources.sinks import bounded_broadcast
 
-    ids = cut_lineage(study_id_map(df))
-    if ids.count() > max_codes:
+    ids, small = bounded_broadcast(study_id_map(df), max_codes)
+    if not small:
         return with_study_id(df)
-    return df.join(F.broadcast(ids), "study_code", "left")
+    return df.join(ids, "study_code", "left")

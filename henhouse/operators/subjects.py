@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, with_study_id_joined
+from henhouse.sources.sinks import bounded_broadcast
 from henhouse.functions.text import to_long
 
 BIRD = ["study_id", "pen", "animal_no"]
@@ -52,8 +53,16 @@ def study_attributes(ts: DataFrame) -> DataFrame:
         for c in STUDY_ATTRIBUTES])
 
 
+#: Largest study-attribute table (one row per study) joined by broadcast.
+MAX_BROADCAST_STUDIES = 1_000_000
+
+
 def _dm_base(roster: DataFrame, attributes: DataFrame, site: str) -> DataFrame:
-    d = roster.join(attributes.withColumnRenamed("STUDYID", "study_id"), "study_id", "left")
+    # One attribute row per study: broadcast after a size check, so birds are
+    # not shuffled by study (one study may hold a large share of all birds).
+    attrs, _ = bounded_broadcast(attributes.withColumnRenamed("STUDYID", "study_id"),
+                                 MAX_BROADCAST_STUDIES)
+    d = roster.join(attrs, "study_id", "left")
     n = F.row_number().over(Window.partitionBy("study_id", "pen", "first_date").orderBy("animal_no"))
     return (d.withColumn("n", n)
             .withColumn("EUPOOLID", pool_id(F.col("study_id"), F.col("pen"), site))
