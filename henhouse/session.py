@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
+import shutil
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: The application whose workers already have this package.
+_SHIPPED: dict[str, str] = {}
 
 #: Settings every job expects: AQE on (runtime coalescing, skew-join splitting
 #: and size-checked broadcast conversion), UTC session time, no web UI.
@@ -41,15 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming state under this folder, so it must
-    be a path every executor sees (HDFS, object store, shared volume). When
-    the session has none set (local runs, tests), a fresh folder under the
-    system temp directory is created and registered.
+    be a path every executor sees (HDFS, object store, shared volume). Only a
+    local session may leave it unset: it gets a fresh temporary folder. On a
+    cluster the missing setting is an error, because executors would write
+    to disks that the others cannot read.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
-    import tempfile
-
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     path = tempfile.mkdtemp(prefix="henhouse-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -58,7 +66,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), *parts)
+    return "/".join([checkpoint_root(spark).rstrip("/"), *parts])
+
+
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame as Parquet to a new shared folder and read it back.
+
+    Cuts lineage: lost executors cost a reread, not a recomputation, and
+    later jobs plan with the real size of the data.
+    """
+    path = scratch_path(df.sparkSession, f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def package_on_workers(spark: SparkSession) -> None:
+    """Make this package importable in every Python worker of the session.
+
+    The package is zipped once per Spark application and handed out by Spark,
+    so jobs run from a plain checkout and workers keep module state (loaded
+    models, caches) from task to task.
+    """
+    context = spark.sparkContext
+    if _SHIPPED.get("application") == context.applicationId:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="henhouse-zip-"), "henhouse"),
+                                  "zip", os.path.dirname(package), os.path.basename(package))
+    context.addPyFile(archive)
+    _SHIPPED["application"] = context.applicationId
 
 
 def ship_with_tasks(module_name: str) -> None:
