@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -39,10 +40,11 @@ TRAINING_DOCS, TRAINING_BYTES = 2000, 16_384
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 #: Pieces of text whose ids a worker remembers, twice over at most.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
-#: White space with the characters up to the next place where a text can be cut.
-_PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: White space with the characters up to the next place where a text can be cut:
+#: before a space or line end after other characters, before . or , after a letter or digit.
+_PIECES = re.compile(r"\s*\S[^\s.,]*(?:(?<![^\W_])[.,][^\s.,]*)*(?:[^\S \n]\s*\S*)*|\s+")
 _PLAIN = re.compile(r" ?\S+")
 _ENCODERS: dict[str, TextEncoder] = {}
 _BLOCKS = ("shard int, shard_start long, doc_ids array<{id}>, counts array<long>, offsets array<long>, "
@@ -53,7 +55,8 @@ class TextEncoder:
     """Encodes whole texts, running the tokenizer once for each distinct piece.
 
     Byte-level tokenizers cut a text before white space that follows other
-    characters and never join tokens across the cut, so the ids of a text are
+    characters, and between letters and punctuation, and never join tokens
+    across the cut, so the ids of a text are
     those of its pieces in order. Words repeat, so most pieces are known.
     Other tokenizers, and texts with the strings of special tokens, are
     encoded in one go.
@@ -113,6 +116,7 @@ class TextEncoder:
 
 def encoder(definition: str) -> TextEncoder:
     """The worker's encoder for a tokenizer definition; it lives on between tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _ENCODERS:
         _ENCODERS[key] = TextEncoder(definition)

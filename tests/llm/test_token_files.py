@@ -39,9 +39,9 @@ def test_round_trip_and_single_documents(spark, tokenizer, tmp_path):
 def test_pieces_join_to_the_whole_text(tokenizer):
     with open(tokenizer, encoding="utf-8") as file:
         encode = TextEncoder(file.read())
-    pieces = ["a", " ", "\n", "\t", " ", "\x1c", "'s", "!", "7", "é", "  ", "\r\n", "B"]
+    pieces = ["a", " ", "\n", "\t", " ", "\x1c", "'s", "!", "7", "é", "  ", "\r\n", "B", ".", ",", "_"]
     random = np.random.default_rng(0)
-    texts = ["".join(random.choice(pieces, random.integers(0, 12))) for _ in range(3000)]
+    texts = ["".join(random.choice(pieces, random.integers(0, 12))) for _ in range(6000)]
     width = encode.id_type.itemsize
     for text, ids in zip(texts, encode.encode(texts)):
         expected = encode.tokenizer.encode(text, add_special_tokens=False).ids
