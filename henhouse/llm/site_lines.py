@@ -18,7 +18,7 @@ _BLOCKS = "p|div|br|li|ul|ol|h[1-6]|tr|table|title|article|section|nav|header|fo
 def html_lines(html: Column) -> Column:
     """The visible text of a page, one line per block element."""
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "")
-    text = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), rf"(?i)</?({_BLOCKS})\b[^>]*>", "\n")
+    text = F.regexp_replace(F.translate(text, "\t\r\n", "   "), rf"(?i)</?(?:{_BLOCKS})\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"<[^>]*>", "")
     for name, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(name), F.lit(char))
@@ -45,7 +45,8 @@ def drop_site_boilerplate(pages: DataFrame, most_pages: float = 0.2, least_site:
     the list that meets each page stays short however large the site is.
     """
     trimmed = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.trim(line))
-    lines = pages.select("page_id", host_of(F.col("url")).alias("host"), F.filter(trimmed, lambda x: x != "").alias("lines"))
+    lines = materialise(pages.select("page_id", host_of(F.col("url")).alias("host"),
+                                     F.filter(trimmed, lambda x: x != "").alias("lines")), "page-lines")
     keys = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     seen = lines.where("host IS NOT NULL").select("host", keys.alias("keys"))
     # the pages of a site are counted as one more line, the null one, which every page has
