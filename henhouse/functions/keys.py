@@ -83,30 +83,3 @@ def subject_id(pool: Column, number: Column, temporary: bool = False) -> Column:
 def with_study_id(df, source: str = "study_code", target: str = "study_id"):
     """Add the canonical id column next to a raw code column."""
     return df.withColumn(target, study_id(F.col(source)))
-
-
-#: Largest number of distinct raw codes whose id map is broadcast.
-MAX_BROADCAST_CODES = 200_000
-
-
-def study_id_map(df):
-    """(study_code, study_id) for every distinct non-null raw code of ``df``."""
-    codes = df.select("study_code").where(F.col("study_code").isNotNull()).distinct()
-    return codes.withColumn("study_id", study_id(F.col("study_code")))
-
-
-def with_study_id_joined(df, max_codes: int = MAX_BROADCAST_CODES):
-    """Add ``study_id`` by joining the map of distinct codes instead of per row.
-
-    The canonical id costs several pattern tests per value; a table of
-    millions of rows carries only a few thousand spellings. The map is
-    materialised in the shared checkpoint folder and counted; when it is
-    within ``max_codes`` it is broadcast (no shuffle of ``df``), otherwise
-    the id is computed on every row.
-    """
-    from henhouse.sources.sinks import bounded_broadcast
-
-    ids, small = bounded_broadcast(study_id_map(df), max_codes)
-    if not small:
-        return with_study_id(df)
-    return df.join(ids, "study_code", "left")

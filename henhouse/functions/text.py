@@ -26,9 +26,9 @@ def trim_ws(col: Column) -> Column:
 
 
 def first_digits(col: Column) -> Column:
-    """First run of ASCII digits read as a long, null when there is none."""
+    """First run of ASCII digits read as a long, null when there is none or it is too long."""
     digits = F.regexp_extract(col.cast("string"), r"([0-9]+)", 1)
-    return F.when(digits != "", digits.cast("decimal(38,0)").cast("long"))
+    return digits.try_cast("decimal(38,0)").try_cast("long")
 
 
 def is_whole_number(text: Column) -> Column:
@@ -37,13 +37,13 @@ def is_whole_number(text: Column) -> Column:
 
 
 def to_long(text: Column) -> Column:
-    """Whole-number text as a long, else null."""
-    return F.when(is_whole_number(text), F.trim(text).cast("decimal(38,6)").cast("long"))
+    """Whole-number text as a long, else null; so are numbers beyond a long."""
+    return F.when(is_whole_number(text), F.trim(text).try_cast("decimal(38,6)").try_cast("long"))
 
 
 def round_half_up(value: Column, scale: int = 2) -> Column:
-    """Round a double half-up on its shortest decimal text (2.675 gives 2.68)."""
-    dec = value.cast("string").cast("decimal(38,18)")
+    """Round a double half-up on its shortest decimal text (2.675 gives 2.68); NaN and infinity are null."""
+    dec = value.cast("string").try_cast("decimal(38,18)")
     return F.round(dec, scale).cast("double")
 
 

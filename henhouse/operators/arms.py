@@ -221,7 +221,7 @@ def trial_arms_with_errors(block: DataFrame) -> tuple[DataFrame, DataFrame]:
     before = arm_w.orderBy("col_no").rowsBetween(Window.unboundedPreceding, -1)
     c = cut_lineage(c.withColumn("seq_offset", F.coalesce(F.sum("n_seq").over(before), F.lit(0))))
 
-    errors = (c.where(F.col("mode") == "mixed")
+    errors = (c.where(dose_mode(F.col("dose")) == "mixed")  # in any column of the arm
               .select("STUDYID", "source_file", F.lit("trial_arms").alias("stage"),
                       F.concat(F.lit("dose of arm "), F.col("ARMCD"),
                                F.lit(" mixes '&' and '+'")).alias("message"))

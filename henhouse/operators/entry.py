@@ -175,9 +175,14 @@ def _body(cells: DataFrame) -> DataFrame:
 
 
 def classified_values(cells: DataFrame) -> DataFrame:
-    """Body cells with their header family, period and slot."""
+    """Every body row's value under every header, with the header's family, period and slot.
+
+    Blank cells are absent from the sheets' cells; here they are null values.
+    """
     cls = classify_headers(cells).where(F.col("family").isNotNull())
-    return _body(cells).join(cls, ["source_file", "col_no"]).select(
+    body = _body(cells).select("source_file", "row_no", "col_no", "value")
+    grid = body.select("source_file", "row_no").distinct().join(cls, "source_file")
+    return grid.join(body, ["source_file", "row_no", "col_no"], "left").select(
         "source_file", "row_no", "col_no", "family", "period", "slot", "value")
 
 

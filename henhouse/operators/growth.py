@@ -140,7 +140,10 @@ def pen_panel(pen_periods: DataFrame, deaths: DataFrame | None = None,
         F.max(is_pw.cast("int")).alias("in_pw"),
     )
     pen_all = Window.partitionBy(*PEN)
+    lower = _pen_window().rowsBetween(Window.unboundedPreceding, -1)
+    # Birds removed in a period count from then on, even if that period was never measured.
     return (merged
+            .withColumn("removed_before", F.coalesce(F.sum("removed_d").over(lower), F.lit(0)))
             .withColumn("pen_has_pp", F.max("in_pp").over(pen_all))
             .where((F.col("in_pp") == 1) | ((F.col("period") == 0) & (F.col("pen_has_pp") == 1)
                                              & (F.col("in_pw") == 1)))
@@ -165,8 +168,6 @@ def growth_frame(pen_periods: DataFrame, deaths: DataFrame | None = None,
                       .over(pen_all))
          .withColumn("removed_p", F.when(real, F.col("removed_d")))
          .withColumn("died_p", F.when(real, F.col("removed_d") - F.col("n_post")))
-         .withColumn("removed_before",
-                     F.coalesce(F.sum(F.when(real, F.col("removed_d"))).over(lower), F.lit(0)))
          .withColumn("n_start_p", (F.col("n0") - F.col("removed_before")).cast("long"))
          .withColumn("n_end_p", (F.col("n_start_p") - F.col("died_p")).cast("long")))
     # Period-0 rows copy the counts and arm of the pen's first measured period.

@@ -113,7 +113,8 @@ def label_values(block: DataFrame, label: str) -> DataFrame:
 def base_feeds(block: DataFrame) -> DataFrame:
     """Base-feed code of each arm column and the name of each code.
 
-    A code is named by the ``Items`` text of the first column that states it.
+    A code is named by the ``Items`` text of the first column that has it, stated or
+    inherited. The default code ``0`` has a name only where some column states it.
     """
     g = arm_grid(block)
     items = (g.where(F.col("label") == "Items")
@@ -122,9 +123,9 @@ def base_feeds(block: DataFrame) -> DataFrame:
         "source_file", "col_no", F.col("value").alias("filled"), F.col("own").alias("own_code"))
     cols = items.join(base, ["source_file", "col_no"], "left").withColumn(
         "base_code", F.coalesce(trim_ws(F.col("filled")), F.lit("0")))
-    names = (cols.where(F.col("own_code").isNotNull())
-             .groupBy("source_file", F.trim(F.col("own_code")).alias("base_code"))
-             .agg(F.min_by("item", "col_no").alias("base_name")))
+    named = (F.col("base_code") != "0") | F.max(F.col("own_code").isNotNull())
+    names = (cols.groupBy("source_file", "base_code")
+             .agg(F.when(named, F.min_by("item", "col_no")).alias("base_name")))
     return cols.join(names, ["source_file", "base_code"], "left").select(
         "source_file", "study_code", "col_no", "base_code", "base_name")
 

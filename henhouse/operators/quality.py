@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from henhouse.functions.keys import study_id, study_id_map
-from henhouse.functions.text import (first_digits, is_whole_number, normalize_name,
+from henhouse.functions.keys import study_id
+from henhouse.functions.text import (first_digits, normalize_name, to_long,
                                      round_half_up, trim_ws)
 from henhouse.session import ship_with_tasks
 
@@ -52,14 +52,11 @@ def header_names(entry_cells: DataFrame, sheet: str = "Saisie", header_row: int
 
 
 def remap_columns(df: DataFrame, mapping: dict[str, str], warn: bool = True) -> DataFrame:
-    """Rename the mapped columns that are present; warn about the absent ones."""
-    missing = sorted(set(mapping) - set(df.columns))
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    if warn and missing:
-        warnings.warn(f"columns to map not found: {missing}")
-    if warn and not present:
-        warnings.warn("no column of the mapping is present")
-    return df.withColumnsRenamed(present) if present else df
+    """Give columns the names a caller knows them by; columns that are absent only cause a warning."""
+    absent = ", ".join(sorted(mapping.keys() - set(df.columns)))
+    if warn and absent:
+        warnings.warn(f"no such columns to rename: {absent}", stacklevel=2)
+    return df.withColumnsRenamed(mapping)
 
 
 # --------------------------------------------------------------------------
@@ -146,10 +143,10 @@ def _coerce(kind: str, value: Column) -> Column:
     if kind == "string":
         return text
     if kind == "long":
-        return F.when(is_whole_number(text), F.trim(text).cast("decimal(38,6)").cast("long"))
+        return to_long(text)
     if kind == "double":
         return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"),
-                      text.cast("double"))
+                      text.try_cast("double"))
     if kind == "timestamp":
         return F.try_to_timestamp(text)
     raise ValueError(f"unknown rule type {kind}")
@@ -229,38 +226,29 @@ def schema_drift(headers: DataFrame, expected: list[str]) -> DataFrame:
 # profiles
 # --------------------------------------------------------------------------
 
-def _rekeyed(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """Replace the raw study code of a reduced key set by the canonical id."""
-    return df.join(ids, "study_code").drop("study_code")
-
-
 def value_profile(weighings: DataFrame) -> DataFrame:
     """Rows, pens, birds, periods and null weights per study (exact).
 
-    Each count first reduces the weighings to a distinct key set on the raw
-    study code (map-side partial aggregation, so the shuffles carry keys, not
-    rows). The canonical id is then joined in from the map of distinct codes,
-    so its regular expressions run once per spelling instead of once per
-    row, and codes spelt differently for one study are merged before the
-    counts. Keys include the pen, so a study holding a large share of the
-    rows still spreads over tasks.
+    One scan and one shuffle of the weighings, by bird; copies of a row meet
+    there. Birds are then summed up to pens and pens to studies, so a study
+    with a large share of the rows still spreads over tasks.
     """
-    ids = study_id_map(weighings)
-    rows = (weighings.select("row_no", "study_code", "weight").dropDuplicates(["row_no"])
-            .groupBy("study_code").agg(F.count("*").alias("n_rows"),
-                                       F.count_if(F.col("weight").isNull()).alias("n_null_weight")))
-    rows = _rekeyed(rows, ids).groupBy("study_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_null_weight").alias("n_null_weight"))
-    pens = (_rekeyed(weighings.select("study_code", "pen").distinct(), ids).distinct()
-            .groupBy("study_id").agg(F.count("pen").alias("n_pens")))
-    birds = (_rekeyed(weighings.select("study_code", "pen", "animal_no").distinct(), ids).distinct()
-             .groupBy("study_id")
-             .agg(F.count(F.when(F.col("animal_no").isNotNull(), F.col("pen"))).alias("n_birds")))
-    periods = (_rekeyed(weighings.select("study_code", "period").distinct(), ids).distinct()
-               .groupBy("study_id").agg(F.count("period").alias("n_periods")))
-    return (rows.join(pens, "study_id", "left").join(birds, "study_id", "left")
-            .join(periods, "study_id", "left")
-            .select("study_id", "n_rows", "n_pens", "n_birds", "n_periods", "n_null_weight"))
+    bird, pen = ["study_id", "pen", "animal_no"], ["study_id", "pen"]
+
+    def periods(column: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(column))).alias("periods")
+
+    rows = (weighings.where(F.col("study_code").isNotNull())
+            .select(study_id(F.col("study_code")).alias("study_id"), "pen", "animal_no", "period", "row_no", "weight")
+            .repartition(*bird).dropDuplicates([*bird, "row_no"]))
+    birds = rows.groupBy(*bird).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("weight").isNull()).alias("n_null"),
+                                    F.collect_set("period").alias("periods"))
+    pens = birds.groupBy(*pen).agg(F.sum("n").alias("n"), F.sum("n_null").alias("n_null"),
+                                   F.count(F.when(F.col("pen").isNotNull(), F.col("animal_no"))).alias("n_birds"),
+                                   periods("periods"))
+    return pens.groupBy("study_id").agg(
+        F.sum("n").alias("n_rows"), F.count("pen").alias("n_pens"), F.sum("n_birds").alias("n_birds"),
+        F.size(periods("periods")).cast("long").alias("n_periods"), F.sum("n_null").alias("n_null_weight"))
 
 
 def value_profile_approx(weighings: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -124,9 +124,9 @@ def _phase_no(ph: Column) -> Column:
 def treatment_labels(summary: DataFrame) -> DataFrame:
     """``TRAITEMENT = <products> - <doses> - <duration>`` for every arm.
 
-    One product shows its first dose; several products show their doses per
-    phase (``P1: d u & d u P2: ...``). An arm without doses leaves the middle
-    empty.
+    One product with the same dose throughout shows that dose; otherwise doses
+    are listed per phase (``P1: d u & d u P2: ...``). An arm without doses leaves
+    the middle empty.
     """
     products = F.array_join("products", " & ")
     phases = F.array_sort(F.transform(F.array_distinct(F.transform("doses", lambda d: d["phase"])),
@@ -135,21 +135,32 @@ def treatment_labels(summary: DataFrame) -> DataFrame:
         p["ph"], F.lit(": "),
         F.array_join(F.transform(F.filter("doses", lambda d: d["phase"] == p["ph"]),
                                  lambda d: _dose_text(d, False)), " & "))), " ")
+    texts = F.array_distinct(F.transform("doses", lambda d: _dose_text(d, True)))
     doses = (F.when(F.size("doses") == 0, F.lit(""))
-             .when(F.size("products") == 1, _dose_text(F.get(F.col("doses"), 0), True))
+             .when((F.size("products") == 1) & (F.size(texts) == 1), F.get(texts, 0))
              .otherwise(per_phase))
     return summary.withColumn("TRAITEMENT", F.concat_ws(" - ", products, doses, F.col("DOSDUR")))
 
 
 def treatment_timeline(labels: DataFrame, timeline: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Arm treatments with doses spread by list position, plus the phase timeline."""
-    doses = F.col("doses")
+    """Arm treatments with doses spread by phase, plus the phase timeline.
+
+    ``DIECPUR`` and ``DIETCON`` list every dose and every concentration with its
+    phase, in phase order: ``P1: 50, P1: 25, P2: 50``.
+    """
+    ordered = F.array_sort(F.transform("doses", lambda d: F.struct(
+        _phase_no(d["phase"]).alias("n"), d["phase"].alias("phase"), d["dose"].alias("dose"), d["conc"].alias("conc"))))
+
+    def by_phase(value: str) -> Column:
+        return F.array_join(F.transform(F.filter(ordered, lambda d: d[value].isNotNull()), lambda d: F.concat(
+            F.coalesce(d["phase"], F.lit("-")), F.lit(": "), _num_text(d[value]))), ", ").alias(
+                {"dose": "DIECPUR", "conc": "DIETCON"}[value])
+
     arms = labels.select(
         "STUDYID", "BRAS", F.array_join("products", " & ").alias("TRT"), "DOSDUR", "DOSSTDTC",
         "DOSENDTC", "REGIME", "TRAITEMENT", F.lit(None).cast("string").alias("PHASE"),
         F.col("AGE_END").cast("int").alias("AGE_END"), F.col("AGE_ST").cast("int").alias("AGE_ST"),
-        *[F.get(doses, i)["dose"].alias(f"DIECPUR_P{i + 1}") for i in range(4)],
-        *[F.get(doses, i)["conc"].alias(f"DIETCON_P{i + 1}") for i in range(2)])
+        by_phase("dose"), by_phase("conc"))
     arms = arms.join(attributes.select("STUDYID", "EXPSTDTC", "AGE", "AGEU"), "STUDYID", "left")
     phases = timeline.select("STUDYID", "PHASE", F.col("FDSTDTC").alias("DOSSTDTC"),
                              F.col("FDENDTC").alias("DOSENDTC"), "AGE_ST", "AGE_END", "EXPSTDTC")
@@ -207,8 +218,7 @@ def set_summary(tx: DataFrame) -> DataFrame:
         F.transform("rows", lambda r: r["DIECPUR"]).alias("doses"),
         F.transform("rows", lambda r: r["DIETCON"]).alias("concs"),
         "DOSSTDTC", "DOSENDTC", F.lit("Treatement").alias("PHASE"), F.lit(1).alias("AGE_ST"),
-        (F.datediff(F.try_to_date("DOSENDTC"), F.try_to_date("DOSSTDTC")) + 1).alias("AGE_END"),
-        *[F.get(F.col("rows"), i)["DIETCON"].alias(f"DIETCON_{i + 1}") for i in range(3)])
+        (F.datediff(F.try_to_date("DOSENDTC"), F.try_to_date("DOSSTDTC")) + 1).alias("AGE_END"))
 
 
 def set_timeline(summary: DataFrame, timeline: DataFrame) -> DataFrame:

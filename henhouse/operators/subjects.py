@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, with_study_id_joined
-from henhouse.sources.sinks import bounded_broadcast
+from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, with_study_id
 from henhouse.functions.text import to_long
 
 BIRD = ["study_id", "pen", "animal_no"]
@@ -32,16 +31,28 @@ def _first_nn(c: str) -> Column:
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("row_no")))
 
 
+_DEAD_OR_SPARE = r"(?i)mort|remplacant"
+
+
+def live_ring() -> Column:
+    """The second ring, else the first; words in place of a number are no ring."""
+    return F.coalesce(*[F.when(~F.col(c).rlike(_DEAD_OR_SPARE), F.col(c)) for c in ("ring_2", "ring_1")])
+
+
+def _ring_key(ring: Column) -> Column:
+    return F.when(ring.rlike(r"^[0-9]+$") & (F.length(ring) < 5), F.lpad(ring, 5, "0")).otherwise(ring)
+
+
 def animal_roster(weighings: DataFrame) -> DataFrame:
-    """One row per bird: first treatment, arm, birth date and ring; earliest weighing."""
-    w = (with_study_id_joined(weighings)
+    """One row per bird: first treatment, arm, birth date and rings; earliest weighing."""
+    w = (with_study_id(weighings).withColumn("ring", live_ring())
          .where(F.col("pen").isNotNull() & F.col("animal_no").isNotNull()))
     return (w.repartition(*BIRD).dropDuplicates(BIRD + ["row_no"])
             .groupBy(*BIRD)
             .agg(_first_nn("treatment").alias("treatment"), _first_nn("arm").alias("arm"),
                  _first_nn("birth_date").alias("birth_date"),
                  F.min("weigh_date").alias("first_date"),
-                 _first_nn("ring_start").alias("ring_start")))
+                 _first_nn("ring_start").alias("ring_start"), _first_nn("ring").alias("ring")))
 
 
 def study_attributes(ts: DataFrame) -> DataFrame:
@@ -53,16 +64,8 @@ def study_attributes(ts: DataFrame) -> DataFrame:
         for c in STUDY_ATTRIBUTES])
 
 
-#: Largest study-attribute table (one row per study) joined by broadcast.
-MAX_BROADCAST_STUDIES = 1_000_000
-
-
 def _dm_base(roster: DataFrame, attributes: DataFrame, site: str) -> DataFrame:
-    # One attribute row per study: broadcast after a size check, so birds are
-    # not shuffled by study (one study may hold a large share of all birds).
-    attrs, _ = bounded_broadcast(attributes.withColumnRenamed("STUDYID", "study_id"),
-                                 MAX_BROADCAST_STUDIES)
-    d = roster.join(attrs, "study_id", "left")
+    d = roster.join(attributes.withColumnRenamed("STUDYID", "study_id"), "study_id", "left")
     n = F.row_number().over(Window.partitionBy("study_id", "pen", "first_date").orderBy("animal_no"))
     return (d.withColumn("n", n)
             .withColumn("EUPOOLID", pool_id(F.col("study_id"), F.col("pen"), site))
@@ -105,31 +108,21 @@ def demographics_ringed(roster: DataFrame, attributes: DataFrame,
     return _dm_select(d, subjid, usubjid, site)
 
 
-_DEAD_OR_SPARE = r"(?i)mort|remplacant"
-
-
 def subject_identifiers(weighings: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """SEND SI: temporary key of every ringed bird mapped to its ring-based key."""
-    w = with_study_id_joined(weighings)
-
-    def live(c: str) -> Column:
-        return F.when(~F.col(c).rlike(_DEAD_OR_SPARE), F.col(c))
-
-    w = w.withColumn("ring", F.coalesce(live("ring_2"), live("ring_1"))).where(F.col("ring").isNotNull())
+    w = with_study_id(weighings).withColumn("ring", live_ring()).where(F.col("ring").isNotNull())
     key = ["study_id", "pen", "ring"]
     rings = (w.repartition(*key).dropDuplicates(key + ["row_no"]).groupBy(*key)
              .agg(_first_nn("arm").alias("arm"), F.min("weigh_date").alias("first_date")))
     n = F.row_number().over(Window.partitionBy("study_id", "pen", "first_date")
                             .orderBy(F.col("arm").asc_nulls_last(), "ring"))
     pool = pool_id(F.col("study_id"), F.col("pen"), site)
-    ring_key = F.when(F.col("ring").rlike(r"^[0-9]+$") & (F.length("ring") < 5),
-                      F.lpad("ring", 5, "0")).otherwise(F.col("ring"))
     out = (rings.withColumn("EUPOOLID", pool)
            .withColumn("OSUBJID", F.concat(F.col("EUPOOLID"), F.lit("_"),
                                            pad_number(n, 5), F.lit("T"))))
     return out.select(F.lit("SI").alias("DOMAIN"), F.col("study_id").alias("STUDYID"), "EUPOOLID",
                       F.col("OSUBJID").alias("USUBJID"), "OSUBJID",
-                      F.concat(F.col("EUPOOLID"), F.lit("_"), ring_key).alias("NSUBJID"))
+                      F.concat(F.col("EUPOOLID"), F.lit("_"), _ring_key(F.col("ring"))).alias("NSUBJID"))
 
 
 def subject_identifiers_ringed(weighings: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -138,7 +131,7 @@ def subject_identifiers_ringed(weighings: DataFrame, site: str = DEFAULT_SITE) -
     Rows whose ring 1 is null or exactly ``mort`` (any case) are dropped; a
     null starting id forms its own group.
     """
-    w = (with_study_id_joined(weighings)
+    w = (with_study_id(weighings)
          .where(F.col("ring_1").isNotNull() & (F.lower("ring_1") != "mort")))
     key = ["study_id", "pen", "ring_1", "ring_start"]
     g = (w.dropDuplicates(["row_no"]).groupBy(*key)
@@ -157,15 +150,16 @@ def subject_identifiers_ringed(weighings: DataFrame, site: str = DEFAULT_SITE) -
                     nsubjid.alias("NSUBJID"))
 
 
-def reidentify_subjects(dm: DataFrame, si: DataFrame) -> DataFrame:
-    """Replace temporary DM keys by ring-based keys where SI maps them.
+def reidentify_subjects(roster: DataFrame, attributes: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+    """Demographics with every ringed bird under the key of its own ring.
 
-    A temporary key that SI maps to several rings (keys restart per first
-    date) takes the smallest ring key, so every bird keeps exactly one row.
+    The ring comes from the bird's own weighings, so no bird takes another's
+    key; birds without a ring keep their temporary key.
     """
-    mapping = si.groupBy("OSUBJID").agg(F.min("NSUBJID").alias("NSUBJID"))
-    j = dm.join(mapping, dm["USUBJID"] == mapping["OSUBJID"], "left")
-    return j.withColumn("USUBJID", F.coalesce("NSUBJID", "USUBJID")).select(*DM_COLUMNS)
+    d = _dm_base(roster, attributes, site)
+    temp = F.concat(pad_number(F.col("n"), 5), F.lit("T"))
+    key = F.concat(F.col("EUPOOLID"), F.lit("_"), F.coalesce(_ring_key(F.col("ring")), temp))
+    return _dm_select(d, temp, key, site)
 
 
 def key_collisions(dm: DataFrame) -> DataFrame:

@@ -48,9 +48,8 @@ def code_list_lookup(code_list: DataFrame, domain: str = "TS") -> DataFrame:
 
 
 def with_labels(params: DataFrame, code_list: DataFrame) -> DataFrame:
-    """Attach TSPARM labels; the code list is a fixed small table, broadcast."""
-    lookup = F.broadcast(code_list_lookup(code_list)
-                         .withColumnRenamed("parmcd", "TSPARMCD").withColumnRenamed("parm", "TSPARM"))
+    """Attach TSPARM labels; the last entry of a code wins."""
+    lookup = code_list_lookup(code_list).withColumnsRenamed({"parmcd": "TSPARMCD", "parm": "TSPARM"})
     return (params.join(lookup, "TSPARMCD", "left")
             .select(F.col("STUDYID"), F.lit("TS").alias("DOMAIN"), F.col("TSSEQ").cast("int"),
                     "TSPARMCD", "TSPARM", F.col("TSVAL").cast("string")))
@@ -124,7 +123,7 @@ def registry_values(registry: DataFrame) -> DataFrame:
         .otherwise(parent)
     words = F.split(F.trim(F.regexp_replace(after, "-", " ")), " ")
     building = F.concat(F.lit("Bâtiment "), F.array_join(F.slice(words, 1, 2), ""))
-    room = F.trim(F.array_join(F.slice(words, 3, 1000), " "))
+    room = F.trim(F.array_join(F.slice(words, F.lit(3), F.size(words)), " "))
     return registry.withColumns({
         "STUDYID": study_id(F.col("study_code")),
         "BUILDNUM": F.when(parent.isNotNull(), building),

@@ -18,7 +18,7 @@ def _weighings(spark: SparkSession, root: str) -> DataFrame:
 
 def animal_roster(spark: SparkSession, root: str) -> DataFrame:
     """One row per bird with first values and earliest weighing."""
-    return D.animal_roster(_weighings(spark, root)).drop("ring_start")
+    return D.animal_roster(_weighings(spark, root)).drop("ring_start", "ring")
 
 
 def study_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +48,8 @@ def subject_identifiers_ringed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reidentify_subjects(spark: SparkSession, root: str) -> DataFrame:
-    """Demographics with ring-based keys where subject identifiers map them."""
-    return D.reidentify_subjects(demographics(spark, root), subject_identifiers(spark, root))
+    """Demographics with ring-based keys for birds that have a ring."""
+    return D.reidentify_subjects(D.animal_roster(_weighings(spark, root)), study_attributes(spark, root))
 
 
 def pen_feed_records(spark: SparkSession, root: str) -> DataFrame:

@@ -67,21 +67,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Materialise a lookup table and hint it for broadcast when it is small.
-
-    The table is checkpointed to the shared folder and counted; within
-    ``max_rows`` it is returned with a broadcast hint (the large side of the
-    join is then not shuffled at all, so a key holding a large share of its
-    rows cannot overload one task), otherwise it is returned as is and the
-    planner shuffles both sides. Returns the table and whether it is hinted.
-    """
-    stable = cut_lineage(df)
-    if stable.count() <= max_rows:
-        return F.broadcast(stable), True
-    return stable, False
-
-
 def publish_gate(checked: DataFrame, failed_flag: str, clean_name: str, reject_name: str, *,
                  location: str | None = None, fmt: str = "parquet") -> tuple[str, DataFrame]:
     """All-or-nothing publish of a validated table.
