@@ -87,6 +87,8 @@ def package_on_workers(spark: SparkSession) -> None:
     so jobs run from a plain checkout and workers keep module state (loaded
     models, caches) from task to task.
     """
+    # Rows may carry long texts: small batches keep the memory of a task bounded.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     context = spark.sparkContext
     if _SHIPPED.get("application") == context.applicationId:
         return
