@@ -183,6 +183,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                      pa.array([width], pa.int32()), pa.array([digest]), pa.array([b"".join(frames)])],
                     ["shard", "shard_start", "doc_ids", "counts", "offsets", "id_bytes", "dictionary_hash", "payload"])
                 start += sum(counts)
+        encode.older.clear()  # the worker lives on; keep only what was used last
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
