@@ -27,7 +27,7 @@ from henhouse.llm.text_arrays import utf8_pieces, word_hashes
 from henhouse.session import materialise, package_on_workers
 
 #: Text covered by one row of the index; a longer document has its own row.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 #: Text of the phrases sought in one pass over the index.
 PASS_BYTES = 32 << 20
 _INDEX_SCHEMA = ("segment string, doc_ids array<{id}>, doc_words array<long>, "
@@ -162,7 +162,7 @@ def find_items(index: DataFrame, items: DataFrame, window: int = 13) -> DataFram
         words = np.concatenate([words for _, words in windows])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
+            for row in (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(batch.num_rows)):
                 segment = Segment(np.concatenate([[0], np.cumsum(row["doc_words"])]).astype(np.int64),
                                   np.frombuffer(row["terms"], np.uint64),
                                   np.frombuffer(row["list_starts"], np.uint32).astype(np.int64),
