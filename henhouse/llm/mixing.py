@@ -11,7 +11,6 @@ and the list of steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,10 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from henhouse.llm.quality import training_rows
-from henhouse.llm.text_statistics import NAMES, as_matrix, text_statistics
+from henhouse.llm.text_statistics import NAMES, as_lists, as_matrix, text_statistics
 from henhouse.session import materialise, package_on_workers
 
 #: Rounds of gradient steps at most, and the relative error of a domain total that is good enough.
@@ -69,21 +67,14 @@ def domain_shares(described: DataFrame, model: DomainModel, keep: list[str]) ->
 
     ``described`` has the column ``statistics``.
     """
-    keep = [name for name in keep if name not in ("n_words", "domain_shares")]
-    schema = T.StructType([*(described.schema[name] for name in keep),
-                           *T._parse_datatype_string("n_words long, domain_shares array<double>")])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = as_matrix(batch.column(0))
-            shares = model.posteriors(rows)
-            starts = np.arange(len(rows) + 1, dtype=np.int32) * len(model.domains)
-            words = np.rint(np.expm1(rows[:, NAMES.index("words_log")])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(words), pa.ListArray.from_arrays(starts, shares.ravel())], schema.names)
+    @F.arrow_udf("array<double>")
+    def shares(statistics: pa.Array) -> pa.Array:
+        return as_lists(model.posteriors(as_matrix(statistics)))
 
     package_on_workers(described.sparkSession)
-    return described.select("statistics", *keep).mapInArrow(run, schema)
+    words = F.rint(F.expm1(F.get("statistics", F.lit(NAMES.index("words_log"))))).cast("long")
+    keep = [name for name in keep if name not in ("n_words", "domain_shares")]
+    return described.select(*keep, words.alias("n_words"), shares("statistics").alias("domain_shares"))
 
 
 def rate(steps: list[list[float]]) -> Column:
@@ -133,7 +124,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     no words and follow their shares. An empty table stays empty.
     """
     keep = ["doc_id", *(keep or ())]
-    described = materialise(text_statistics(docs, ["doc_id"]), "text-statistics")
+    described = materialise(text_statistics(docs, keep), "text-statistics")
     rows, domains = training_rows(described, labels, "domain")
     if not len(rows):
         raise ValueError("no labelled document to learn domains from")
@@ -141,7 +132,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     shares = materialise(domain_shares(described, model, []), "domain-shares")
     steps = fit_rates(shares, [targets.get(domain, 0.0) for domain in model.domains])
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return (domain_shares(text_statistics(docs, keep), model, keep).withColumn("rate", rate(steps))
+    return (domain_shares(described, model, keep).withColumn("rate", rate(steps))
             .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
 
 

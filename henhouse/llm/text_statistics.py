@@ -5,12 +5,10 @@ Worked out for many documents at once from their UTF-8 bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from henhouse.llm.text_arrays import LOWER, hash_spans, utf8_pieces, word_spans
 from henhouse.session import package_on_workers
@@ -65,20 +63,19 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     Null texts count as empty. An input column called ``statistics`` is replaced.
     """
+    @F.arrow_udf("array<double>")
+    def statistics(texts: pa.Array) -> pa.Array:
+        parts = [describe(data, offsets) for _, data, offsets in utf8_pieces(texts)]
+        return as_lists(np.concatenate([np.zeros((0, len(NAMES))), *parts]))
+
+    package_on_workers(docs.sparkSession)
     keep = [name for name in keep if name != "statistics"]
-    schema = T.StructType([*(docs.schema[name] for name in keep),
-                           T.StructField("statistics", T.ArrayType(T.DoubleType()))])
+    return docs.select(*keep, statistics("text").alias("statistics"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in utf8_pieces(batch.column(0)):
-                numbers = describe(data, offsets)
-                lists = pa.ListArray.from_arrays(np.arange(len(numbers) + 1, dtype=np.int32) * len(NAMES),
-                                                 numbers.ravel())
-                yield pa.RecordBatch.from_arrays([*(c[rows] for c in batch.columns[1:]), lists], schema.names)
 
-    package_on_workers(docs.sparkSession)
-    return docs.select(docs["text"].alias("_text"), *keep).mapInArrow(run, schema)
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
 def as_matrix(column: pa.Array) -> np.ndarray:
