@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from henhouse.llm.text_arrays import utf8_pieces, word_spans
 from henhouse.session import package_on_workers
@@ -148,36 +147,37 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray],
     language was learnt. Every row is judged by its text alone.
     """
     langs, logs = model
-    added = T._parse_datatype_string("lang_pred string, score double, languages map<string, double>")
-    keep = [name for name in keep or ["doc_id"] if name not in added.names]
-    schema = T.StructType([*(docs.schema[name] for name in keep), *added])
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lettered = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for rows, data, offsets in utf8_pieces(pc.utf8_lower(batch.column(0))):
-                keys, firsts, bounds = trigrams(data, offsets)
-                usable = np.flatnonzero(lettered[rows] & (np.diff(bounds) > 0)) if langs else np.zeros(0, int)
-                names, scores = [UNDETERMINED] * (len(offsets) - 1), np.zeros(len(offsets) - 1)
-                mixtures: list[dict] = [{} for _ in names]
-                if len(usable):
-                    words = np.add.reduceat(logs[keys], firsts[:-1], axis=0)
-                    kept = np.repeat(np.isin(np.arange(len(names)), usable), np.diff(bounds))
-                    shares, full = infer_mixtures(
-                        words[kept], np.concatenate([[0], np.cumsum(np.diff(bounds)[usable])]))
-                    for row, own, pick in zip(usable.tolist(), shares.tolist(), shares.argmax(axis=1).tolist()):
-                        names[row] = langs[pick]
-                        mixtures[row] = {lang: share for lang, share in zip(langs, own) if share > 0}
-                    scores[usable] = np.clip(full[np.arange(len(usable)), shares.argmax(axis=1)], 0, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [*(column[rows] for column in batch.columns[2:]), pa.array(names, pa.string()), pa.array(scores),
-                     pa.array([list(m.items()) for m in mixtures], pa.map_(pa.string(), pa.float64()))],
-                    schema.names)
+    answer = "lang_pred string, score double, languages map<string, double>"
+
+    @F.arrow_udf(f"struct<{answer}>")
+    def judge(texts: pa.Array, lettered: pa.Array) -> pa.Array:
+        names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        mixtures: list[dict] = [{} for _ in names]
+        known = lettered.to_numpy(zero_copy_only=False).astype(bool)
+        for rows, data, offsets in utf8_pieces(pc.utf8_lower(texts)):
+            keys, firsts, bounds = trigrams(data, offsets)
+            usable = np.flatnonzero(known[rows] & (np.diff(bounds) > 0)) if langs else np.zeros(0, int)
+            if not len(usable):
+                continue
+            words = np.add.reduceat(logs[keys], firsts[:-1], axis=0)
+            kept = np.repeat(np.isin(np.arange(len(offsets) - 1), usable), np.diff(bounds))
+            shares, full = infer_mixtures(words[kept], np.concatenate([[0], np.cumsum(np.diff(bounds)[usable])]))
+            picks = shares.argmax(axis=1)
+            scores[rows.start + usable] = np.clip(full[np.arange(len(usable)), picks], 0, 1)
+            for row, own, pick in zip((rows.start + usable).tolist(), shares.tolist(), picks.tolist()):
+                names[row] = langs[pick]
+                mixtures[row] = {lang: share for lang, share in zip(langs, own) if share > 0}
+        return pa.StructArray.from_arrays(
+            [pa.array(names, pa.string()), pa.array(scores),
+             pa.array([list(m.items()) for m in mixtures], pa.map_(pa.string(), pa.float64()))],
+            ["lang_pred", "score", "languages"])
 
     package_on_workers(docs.sparkSession)
+    keep = [name for name in keep or ["doc_id"] if name not in ("lang_pred", "score", "languages")]
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(F.col("text").alias("_text"), lettered.alias("_lettered"), *keep)
-            .mapInArrow(judge, schema))
+    # called nondeterministic so that a filter on the answer does not judge every text a second time
+    found = judge.asNondeterministic()("text", lettered)
+    return docs.select(*keep, found.alias("_found")).select(*keep, "_found.*")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
