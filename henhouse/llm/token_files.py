@@ -22,6 +22,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ from henhouse.session import package_on_workers
 TRAINING_DOCS, TRAINING_BYTES = 2000, 16_384
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
-#: Pieces of text whose ids a worker remembers, twice over at most.
-REMEMBERED = 500_000
+#: Pieces of text whose ids a worker remembers, twice over at most, and how many from task to task.
+REMEMBERED, KEPT = 500_000, 50_000
 
 #: White space with the characters up to the next place where a text can be cut:
 #: before a space or line end after other characters, before . or , after a letter or digit.
@@ -113,6 +114,10 @@ class TextEncoder:
         return [self._whole(text) if pieces is None else b"".join(map(ids_of, pieces))
                 for text, pieces in zip(texts, cut)]
 
+    def forget(self) -> None:
+        """Free memory for whatever the worker does next; keep the pieces met first, the commonest."""
+        self.recent, self.older = dict(islice(self.recent.items(), KEPT)), {}
+
 
 def encoder(definition: str) -> TextEncoder:
     """The worker's encoder for a tokenizer definition; it lives on between tasks."""
@@ -183,7 +188,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                      pa.array([width], pa.int32()), pa.array([digest]), pa.array([b"".join(frames)])],
                     ["shard", "shard_start", "doc_ids", "counts", "offsets", "id_bytes", "dictionary_hash", "payload"])
                 start += sum(counts)
-        encode.older.clear()  # the worker lives on; keep only what was used last
+        encode.forget()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
