@@ -1,0 +1,29 @@
+"""Consecutive numbers over a whole table, without gathering it in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from henhouse.session import materialise
+
+
+def number_rows(df: DataFrame, order: list[str | Column], column: str) -> DataFrame:
+    """Number the rows from 0 in ``order``; an existing ``column`` is replaced.
+
+    Rows are dealt to tasks by ranges of the order and numbered within their
+    range, after all rows of the ranges before it. Rows that tie follow a hash
+    of their values, so one value shared by many rows still spreads.
+    """
+    keys = {f"_key{k}": F.col(key) if isinstance(key, str) else key for k, key in enumerate(order)}
+    keys[f"_key{len(keys)}"] = F.xxhash64(*df.columns)
+    ranged = materialise(df.withColumns(keys).repartitionByRange(*keys)
+                         .withColumn("_range", F.spark_partition_id()), "ordered-rows")
+    # one row per range
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*keys))
+    return (ranged.withColumn("_place", place).join(starts, "_range")
+            .withColumn(column, (F.col("_start") + F.col("_place") - 1).cast("long"))
+            .drop("_range", "_start", "_place", *keys))

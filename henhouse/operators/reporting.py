@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from henhouse.functions.text import trim_ws
+from henhouse.operators.numbering import number_rows
 
 #: Codes of the TA table pivoted into the product table.
 PRODUCT_CODES = ["TFP", "DIECPUR", "DIECPURU", "DOSDUR", "DIETCON", "DIETCONU", "TRT", "TCNTRL",
@@ -37,9 +38,7 @@ def study_dimension(design: DataFrame) -> DataFrame:
     """One row per study with design values, year, name and a stable index.
 
     ``design`` is one row per study with the design parameters as columns.
-    The index numbers studies from 0 by year, name and order number; the
-    study table has one row per study, so this single ordered window runs
-    over a small table.
+    The index numbers studies from 0 by year, name and order number.
     """
     parts = F.split("STUDYID", "-")
     d = design.select(
@@ -49,8 +48,7 @@ def study_dimension(design: DataFrame) -> DataFrame:
                                                      "NUMEUARM", "SSTYP"]],
         F.get(parts, 0).try_cast("int").alias("YEAR"), F.get(parts, 1).alias("Study_name"),
         F.get(parts, 2).try_cast("long").alias("_order"))
-    idx = F.row_number().over(Window.orderBy("YEAR", "Study_name", "_order", "STUDYID")) - 1
-    return d.withColumn("STUDY_idx", idx.cast("long")).drop("_order")
+    return number_rows(d, ["YEAR", "Study_name", "_order", "STUDYID"], "STUDY_idx").drop("_order")
 
 
 # --------------------------------------------------------------------------

@@ -1,0 +1,20 @@
+"""Numbering a whole table: gapless, in order, with ties, nulls and no rows."""
+
+from __future__ import annotations
+
+from henhouse.operators.numbering import number_rows
+
+
+def test_numbers_follow_the_order_without_gaps(spark):
+    rows = [(k % 7 if k % 10 else None, k) for k in range(500)] + [(3, 3)] * 40
+    df = spark.createDataFrame(rows, "a int, b int").repartition(5)
+    got = sorted((r["n"], r["a"], r["b"]) for r in number_rows(df, ["a"], "n").collect())
+    assert [n for n, _, _ in got] == list(range(540))
+    order = [(a is not None, a or 0) for _, a, _ in got]
+    assert order == sorted(order)
+    assert sorted(((a, b) for _, a, b in got), key=repr) == sorted(rows, key=repr)
+
+
+def test_an_empty_table_stays_empty(spark):
+    got = number_rows(spark.createDataFrame([], "a int"), ["a"], "n")
+    assert got.columns == ["a", "n"] and got.count() == 0
