@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from henhouse.operators.numbering import number_rows
 from henhouse.session import scratch_path
 
 
@@ -162,7 +161,12 @@ def append_batch(old: DataFrame, new: DataFrame, index_col: str = "STUDY_idx",
               .unionByName(new.withColumn("_origin", F.lit(1)), allowMissingColumns=True))
     keys = [F.col("_origin")] + ([F.col(index_col)] if index_col in old.columns else []) \
         + [F.col(c) for c in order]
-    numbered = number_rows(tagged, keys, index_col)
+    from pyspark.sql import Window
+
+    # A single global numbering: the study table has one row per study, so
+    # this window runs over a small table by design.
+    numbered = tagged.withColumn(index_col, (F.row_number().over(Window.orderBy(*keys)) - 1)
+                                 .cast("long"))
     report = tagged.agg(F.count(F.when(F.col("_origin") == 1, 1)).alias("new_rows"),
                         F.count(F.when(F.col("_origin") == 0, 1)).alias("old_rows"),
                         F.count(F.lit(1)).alias("total_rows"))
