@@ -31,9 +31,13 @@ def host_of(url: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def drop_site_boilerplate(pages: DataFrame, most_pages: float = 0.2, least_site: int = 10) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, most_pages: float = 0.05, least_site: int = 10) -> DataFrame:
     """Remove lines found on more than ``most_pages`` of their site's pages.
 
+    The share is low because sites rotate menus, advertisements and footers, so
+    that each of them is on a small part of the pages only. A line must also be
+    on two pages at least.
+
     ``pages`` has ``page_id``, ``url`` and ``text`` with lines. Returns
     ``page_id``, ``host``, ``text`` (the lines left, trimmed, without empty
     ones), ``n_lines`` and ``n_dropped``. A line counts once per page. Sites of

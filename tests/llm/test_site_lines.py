@@ -28,6 +28,20 @@ def test_lines_common_on_a_site_go(spark):
     assert drop_site_boilerplate(pages.limit(0)).count() == 0
 
 
+def lines_left(spark, site: dict[int, list[str]]) -> dict[int, list[str]]:
+    """Lines that stay on the pages of one site."""
+    rows = [(k, f"https://site.example/{k}", "\n".join(lines)) for k, lines in site.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, text string")
+    return {r["page_id"]: r["text"].split("\n") for r in drop_site_boilerplate(pages).collect()}
+
+
+def test_rotating_menus_and_footers_go(spark):
+    # made-up pages: ten menus and eight footers take turns, and one quotation is in two articles
+    article = {k: [f"Story {k}", f"What happened on day {k}."] + ["As they say."] * (k in (3, 70)) for k in range(100)}
+    site = {k: [f"menu {k % 10}", *lines, f"footer {k % 8}"] for k, lines in article.items()}
+    assert lines_left(spark, site) == article
+
+
 def test_html_becomes_lines(spark):
     page = "<html><!-- <p>x --><script>var t='</p>';</script><P class=a>One &amp; <b>two</b>\nthree</p><li>four<br>five</html>"
     text = spark.createDataFrame([(page,)], "html string").select(html_lines(F.col("html"))).first()[0]
