@@ -31,19 +31,19 @@ def host_of(url: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def drop_site_boilerplate(pages: DataFrame, most_pages: float = 0.05, least_site: int = 10) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, most_pages: float = 0.05, least_pages: int = 2) -> DataFrame:
     """Remove lines found on more than ``most_pages`` of their site's pages.
 
     The share is low because sites rotate menus, advertisements and footers, so
     that each of them is on a small part of the pages only. A line must also be
-    on two pages at least.
+    on ``least_pages`` pages at least: on a small site one page is a large share.
 
     ``pages`` has ``page_id``, ``url`` and ``text`` with lines. Returns
     ``page_id``, ``host``, ``text`` (the lines left, trimmed, without empty
     ones), ``n_lines`` and ``n_dropped``. A line counts once per page. Sites of
-    fewer than ``least_site`` pages show no habit, so their lines stay, as do
-    those of pages without a host. Null texts have no lines and give an empty
-    text. Repeated rows count and return as often as they occur.
+    all sizes are judged alike; lines of pages without a host stay. Null texts
+    have no lines and give an empty text. Repeated rows count and return as
+    often as they occur.
 
     A site has at most (lines of a mean page / ``most_pages``) such lines, so
     the list that meets each page stays short however large the site is.
@@ -56,8 +56,8 @@ def drop_site_boilerplate(pages: DataFrame, most_pages: float = 0.05, least_site
     # the pages of a site are counted as one more line, the null one, which every page has
     counts = (seen.select("host", F.explode(F.array_append("keys", F.lit(None).cast("long"))).alias("key"))
               .groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")))
-    sites = counts.where("key IS NULL").select("host", F.col("n").alias("pages")).where(F.col("pages") >= least_site)
-    habits = (counts.where("key IS NOT NULL AND n > 1").join(sites, "host")
+    sites = counts.where("key IS NULL").select("host", F.col("n").alias("pages"))
+    habits = (counts.where(F.col("key").isNotNull() & (F.col("n") >= least_pages)).join(sites, "host")
               .where(F.col("n") > most_pages * F.col("pages"))
               .groupBy("host").agg(F.collect_list("key").alias("habits")))
     habits = materialise(habits, "site-boilerplate")

@@ -42,6 +42,13 @@ def test_rotating_menus_and_footers_go(spark):
     assert lines_left(spark, site) == article
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    # made-up pages
+    for size in (1, 2, 3, 9):
+        found = lines_left(spark, {k: ["menu", f"Story {k}", "footer"] for k in range(size)})
+        assert found == {k: [f"Story {k}"] if size > 1 else ["menu", "Story 0", "footer"] for k in range(size)}
+
+
 def test_html_becomes_lines(spark):
     page = "<html><!-- <p>x --><script>var t='</p>';</script><P class=a>One &amp; <b>two</b>\nthree</p><li>four<br>five</html>"
     text = spark.createDataFrame([(page,)], "html string").select(html_lines(F.col("html"))).first()[0]
