@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from henhouse.llm.language import learn_languages, with_known_language
 from henhouse.llm.mixing import mixed
 from henhouse.llm.phrase_index import without_contaminated
-from henhouse.llm.queries import DOMAIN_WEIGHTS, quality_domains, table, tokenizer_file
+from henhouse.llm.queries import DOMAIN_WEIGHTS, quality_domains, table
 from henhouse.llm.simhash import one_of_each_group
-from henhouse.llm.token_files import read_token_files, write_token_files
+from henhouse.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from henhouse.session import materialise, scratch_path
 
 
@@ -44,8 +44,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring prose and noise, as ``labels`` tells them apart, to their target weights."""
-    return mixed(docs, quality_domains(table(spark, sf_dir, "labels")), DOMAIN_WEIGHTS)
+    """Bring prose and noise, as ``labels`` tells them apart, to their target weights in tokens."""
+    return mixed(docs, quality_domains(table(spark, sf_dir, "labels")), DOMAIN_WEIGHTS,
+                 tokenizer=tokenizer_file())
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

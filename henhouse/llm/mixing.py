@@ -11,6 +11,7 @@ and the list of steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from henhouse.llm.quality import training_rows
-from henhouse.llm.text_statistics import NAMES, as_lists, as_matrix, text_statistics
+from henhouse.llm.text_arrays import utf8_pieces
+from henhouse.llm.text_statistics import NAMES, as_lists, as_matrix, describe
+from henhouse.llm.token_files import encoder, tokenizer_file
 from henhouse.session import materialise, package_on_workers
 
 #: Rounds of gradient steps at most, and the relative error of a domain total that is good enough.
@@ -62,10 +65,39 @@ def fit_domains(rows: np.ndarray, domains: np.ndarray, rounds: int = 400) -> Dom
     return DomainModel(names, centre, spread, weights)
 
 
+def described_texts(docs: DataFrame, keep: list[str], tokenizer: str) -> DataFrame:
+    """The columns in ``keep``, the ``statistics`` of every text and its ``n_tokens``.
+
+    ``tokenizer`` is the file of a tokenizers definition on the driver. Null
+    texts count as empty. Input columns of the same names are replaced.
+    """
+    package_on_workers(docs.sparkSession)
+    with open(tokenizer, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("struct<statistics array<double>, n_tokens long>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = encoder(shared.value)
+        for texts in batches:
+            statistics, counts = [np.zeros((0, len(NAMES)))], []
+            for _, data, offsets in utf8_pieces(texts):
+                statistics.append(describe(data, offsets))
+                whole = [data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])]
+                counts += [len(ids) // encode.id_type.itemsize for ids in encode.encode(whole)]
+            yield pa.StructArray.from_arrays([as_lists(np.concatenate(statistics)), pa.array(counts, pa.int64())],
+                                             ["statistics", "n_tokens"])
+        encode.forget()
+
+    keep = [name for name in keep if name not in ("statistics", "n_tokens")]
+    # called nondeterministic so that the two fields don't take a run each
+    return (docs.select(*keep, run.asNondeterministic()("text").alias("_found"))
+            .select(*keep, "_found.statistics", "_found.n_tokens"))
+
+
 def domain_shares(described: DataFrame, model: DomainModel, keep: list[str]) -> DataFrame:
-    """The columns in ``keep``, ``n_words`` and ``domain_shares``, in the model's order of domains.
+    """The columns in ``keep``, ``n_words``, ``n_tokens`` and ``domain_shares``, in the model's order of domains.
 
-    ``described`` has the column ``statistics``.
+    ``described`` has the columns ``statistics`` and ``n_tokens``.
     """
     @F.arrow_udf("array<double>")
     def shares(statistics: pa.Array) -> pa.Array:
@@ -73,8 +105,8 @@ def domain_shares(described: DataFrame, model: DomainModel, keep: list[str]) ->
 
     package_on_workers(described.sparkSession)
     words = F.rint(F.expm1(F.get("statistics", F.lit(NAMES.index("words_log"))))).cast("long")
-    keep = [name for name in keep if name not in ("n_words", "domain_shares")]
-    return described.select(*keep, words.alias("n_words"), shares("statistics").alias("domain_shares"))
+    keep = [name for name in keep if name not in ("n_words", "n_tokens", "domain_shares")]
+    return described.select(*keep, words.alias("n_words"), "n_tokens", shares("statistics").alias("domain_shares"))
 
 
 def rate(steps: list[list[float]]) -> Column:
@@ -87,13 +119,13 @@ def rate(steps: list[list[float]]) -> Column:
 
 
 def fit_rates(shares: DataFrame, targets: list[float]) -> list[list[float]]:
-    """Gradient steps that bring the expected words of each domain to its target weight.
+    """Gradient steps that bring the expected tokens of each domain to its target weight.
 
-    The total stays that of all documents. A domain without any words can't be
+    The total stays that of all documents. A domain without any tokens can't be
     reached and is left out of the balance.
     """
     def totals(steps: list[list[float]]) -> np.ndarray:
-        sums = [F.sum(F.col("n_words") * F.get("domain_shares", F.lit(k)) * rate(steps)) for k in range(len(targets))]
+        sums = [F.sum(F.col("n_tokens") * F.get("domain_shares", F.lit(k)) * rate(steps)) for k in range(len(targets))]
         return np.array([x or 0.0 for x in shares.agg(*[s.alias(f"t{k}") for k, s in enumerate(sums)]).first()])
 
     current = totals([])
@@ -112,19 +144,21 @@ def fit_rates(shares: DataFrame, targets: list[float]) -> list[list[float]]:
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], keep: list[str] | None = None,
-                 seed: int = 0) -> DataFrame:
+                 seed: int = 0, tokenizer: str | None = None) -> DataFrame:
     """How often each document should occur so that domains get their target weights.
 
     ``labels`` has ``doc_id`` and ``domain`` of some documents; ``targets``
-    gives each domain's weight, zero if absent. Returns ``doc_id``, the columns
-    in ``keep``, ``n_words``, ``domain_shares`` (domains in
+    gives each domain's weight in tokens, zero if absent. ``tokenizer`` is the
+    file of the tokenizer that the mixture is meant for, by default that of
+    ``tokenizer_file()``. Returns ``doc_id``, the columns in ``keep``,
+    ``n_words``, ``n_tokens`` (of the whole text), ``domain_shares`` (domains in
     alphabetical order), ``rate`` and ``copies``, the rate rounded up or down at
     random by document, so that the expected number of copies is the rate. Rows
     with null or repeated ids are weighed by their own text; empty texts have
-    no words and follow their shares. An empty table stays empty.
+    no tokens and follow their shares. An empty table stays empty.
     """
     keep = ["doc_id", *(keep or ())]
-    described = materialise(text_statistics(docs, keep), "text-statistics")
+    described = materialise(described_texts(docs, keep, tokenizer or tokenizer_file()), "text-statistics")
     rows, domains = training_rows(described, labels, "domain")
     if not len(rows):
         raise ValueError("no labelled document to learn domains from")
@@ -136,7 +170,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
             .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
 
 
-def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float], **settings: int) -> DataFrame:
+def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float], **settings: int | str) -> DataFrame:
     """Repeat or drop documents by their mixing rates; columns stay as they are."""
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
     rates = mixing_rates(rows, labels, targets, ["_row"], **settings)

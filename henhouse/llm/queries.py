@@ -19,10 +19,10 @@ from henhouse.llm.quality import score_quality
 from henhouse.llm.sharding import shuffle_into_shards
 from henhouse.llm.simhash import near_duplicates
 from henhouse.llm.site_lines import drop_site_boilerplate, html_lines
-from henhouse.llm.token_files import read_token_files, write_token_files
+from henhouse.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from henhouse.session import scratch_path
 
-#: Share of all words that documents of either kind should hold after mixing.
+#: Share of all tokens that documents of either kind should hold after mixing.
 DOMAIN_WEIGHTS = {"prose": 0.95, "noise": 0.05}
 
 
@@ -30,11 +30,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level tokenizer of 50,000 tokens in ``folder`` or in $TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def quality_domains(labels: DataFrame) -> DataFrame:
     """Labelled documents as two domains, readable prose and noise."""
     kind = F.when(F.col("quality") == 1, "prose").when(F.col("quality") == 0, "noise")

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from samples import SCHEMA, documents, odd_texts, with_clashes, words
+from tokenizers import Tokenizer
 
 from henhouse.llm.language import held_out, identify_languages, learn_languages, with_known_language
 from henhouse.llm.mixing import mixed, mixing_rates
 from henhouse.llm.quality import fit_trees, predict, score_quality
+from henhouse.llm.token_files import tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -73,11 +75,20 @@ def test_rates_reach_the_targets(spark, corpus):
     domains = labels.select("doc_id", F.when(F.col("quality") == 1, "good").otherwise("bad").alias("domain"))
     rates = mixing_rates(docs, domains, {"good": 0.5, "bad": 0.5})
     part = F.get("domain_shares", F.lit(0))
-    bad, every = rates.agg(F.sum(F.col("n_words") * F.col("rate") * part), F.sum(F.col("n_words") * F.col("rate"))).first()
+    bad, every = rates.agg(F.sum(F.col("n_tokens") * F.col("rate") * part), F.sum(F.col("n_tokens") * F.col("rate"))).first()
     assert abs(bad / every - 0.5) < 0.01 and rates.where("rate < 0").count() == 0
     assert abs(rates.agg(F.avg("copies")).first()[0] - rates.agg(F.avg("rate")).first()[0]) < 0.1
 
 
+def test_whole_texts_weigh_their_tokens(spark):
+    texts = [*odd_texts(), "".join(words(8, 3000))]  # the last one has no white space
+    labels = spark.createDataFrame([(4, "a"), (5, "b"), (6, "a")], "doc_id long, domain string")
+    rates = mixing_rates(with_clashes(documents(spark, texts)), labels, {"a": 1.0, "b": 1.0})
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    expected = {k: len(tokenizer.encode(text or "", add_special_tokens=False).ids) for k, text in enumerate(texts)}
+    assert {r["doc_id"]: r["n_tokens"] for r in rates.collect()} == expected
+
+
 def test_mixing_keeps_columns_and_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_texts()))
     labels = spark.createDataFrame([(4, "a"), (5, "b"), (6, "a")], "doc_id long, domain string")
