@@ -78,15 +78,22 @@ def find_near(segment: Segment, words: np.ndarray, span: int) -> np.ndarray:
     rows = np.searchsorted(segment.terms, words)
     if not len(segment.terms) or not _within(words, segment.terms).all():
         return np.zeros(0, np.int64)
+    return _near(segment, rows, span)
+
+
+def _near(segment: Segment, rows: np.ndarray, span: int) -> np.ndarray:
+    """``find_near`` for words that are terms number ``rows``."""
     lists = sorted((segment.positions[segment.starts[r]:segment.starts[r + 1]] for r in rows), key=len)
     at = lists[0]
     document = np.searchsorted(segment.first_words, at, "right")
     low = np.maximum(at - span, segment.first_words[document - 1])
     high = np.minimum(at + span + 1, segment.first_words[document])
-    fits = np.ones(len(at), bool)
     for places in lists[1:]:
-        fits &= np.searchsorted(places, low) < np.searchsorted(places, high)
-    return at[fits]
+        fits = np.searchsorted(places, low) < np.searchsorted(places, high)
+        at, low, high = at[fits], low[fits], high[fits]
+        if not len(at):
+            break
+    return at
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -153,6 +160,24 @@ def find_items(index: DataFrame, items: DataFrame, window: int = 13) -> DataFram
     ``items`` has ``item_id`` and ``text``. Returns ``segment``, ``document``
     (row within the segment), ``item_id``, ``start`` and ``stop``: word
     positions in the segment; overlapping windows of an item are merged.
+    """
+    return _search(index, items, window, None)
+
+
+def find_items_near(index: DataFrame, items: DataFrame, window: int = 13, span: int = 20) -> DataFrame:
+    """All places where the words of an item's window stand close together, in any order.
+
+    Takes and returns what ``find_items`` does, but the positions are those of
+    the window's rarest word in the segment, where all its other words are
+    within ``span`` words of it in the same document. Neighbouring positions of
+    an item are merged.
+    """
+    return _search(index, items, window, span)
+
+
+def _search(index: DataFrame, items: DataFrame, window: int, span: int | None) -> DataFrame:
+    """Exact matches of the items' windows, or proximity matches if there is a ``span``.
+
     Items are sought in passes of bounded size over the index: the driver and
     every task hold one pass's items at a time.
     """
@@ -174,9 +199,10 @@ def find_items(index: DataFrame, items: DataFrame, window: int = 13) -> DataFram
                 found: dict = {}
                 for k in np.flatnonzero(missing[firsts[1:]] == missing[firsts[:-1]]):
                     part = slice(firsts[k], firsts[k + 1])
-                    at = find_phrase(segment, words[part], terms[part])
+                    at = find_phrase(segment, words[part], terms[part]) if span is None \
+                        else _near(segment, terms[part], span)
                     if len(at):
-                        found.setdefault((windows[k][0], int(sizes[k])), []).append(at)
+                        found.setdefault((windows[k][0], int(sizes[k]) if span is None else 1), []).append(at)
                 for (item_id, size), places in found.items():
                     spans = merged_spans(np.concatenate(places), size, segment.first_words)
                     rows = len(spans[0])
@@ -200,13 +226,16 @@ def find_items(index: DataFrame, items: DataFrame, window: int = 13) -> DataFram
     return found
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window: int = 13, one_in: int = 20,
+                  span: int | None = 20) -> DataFrame:
     """How much of every document consists of passages of test items.
 
     Returns, per row of ``docs``, ``doc_id``, ``n_words``, ``n_hit`` (words
     inside any window of an item that occurs), ``item_ids`` (sorted as text,
     each once) and ``contaminated``: some words are hit, and they are at least
-    one in ``one_in``. Texts without words are never contaminated; items
+    one in ``one_in``. ``near_ids`` names, in the same form, the items that have
+    a window whose words all stand within ``span`` words of its rarest one; it
+    decides nothing and is left out if ``span`` is None. Texts without words are never contaminated; items
     without words or with a null text match nothing. Repeated rows repeat.
     """
     index = build_index(docs)
@@ -221,9 +250,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, one_in: i
     every = (index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "doc_words")).alias("document", "d"))
              .select("segment", "document", F.col("d.doc_ids").alias("doc_id"), F.col("d.doc_words").alias("n_words")))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return every.join(hits, ["segment", "document"], "left").select(
+    found, names = every.join(hits, ["segment", "document"], "left"), ["item_ids"]
+    if span is not None:
+        near = (find_items_near(index, items, window, span).groupBy("segment", "document")
+                .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_ids")))
+        found, names = found.join(near, ["segment", "document"], "left"), ["item_ids", "near_ids"]
+    return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        *(F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in names),
         ((n_hit > 0) & (n_hit * one_in >= F.col("n_words"))).alias("contaminated"))
 
 
@@ -232,5 +266,5 @@ def without_contaminated(docs: DataFrame, items: DataFrame, **settings: int) ->
 
     Rows without a ``doc_id`` can't be named in a decision and stay.
     """
-    found = contamination(docs, items, **settings).where("contaminated").select("doc_id").distinct()
+    found = contamination(docs, items, span=None, **settings).where("contaminated").select("doc_id").distinct()
     return docs.join(materialise(found, "contaminated-documents"), "doc_id", "left_anti").select(docs.columns)

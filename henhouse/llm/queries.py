@@ -76,10 +76,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats passages of benchmark items."""
+    """How much of every document repeats passages of benchmark items, and how many items have one nearly there."""
     found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=13, one_in=20)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+                        F.size("near_ids").cast("long").alias("n_near_items"))
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:

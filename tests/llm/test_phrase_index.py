@@ -90,3 +90,15 @@ def test_proximity_matches_a_plain_scan():
                 expected.append(at)
         assert found == expected
     assert not len(find_near(segment, np.array([1, 99], np.uint64), 4))
+
+
+def test_documents_get_proximity_matches(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "SEGMENT_BYTES", 300)
+    passage = words(70, 13)
+    loose = " ".join([*words(71, 30), *passage[6:], "between", *passage[:6], *words(72, 30)])
+    far = " ".join([*passage[:6], *words(73, 60), *passage[6:]])
+    texts = [loose, far, " ".join(passage), " ".join(passage[:12]), None, ""]
+    items = spark.createDataFrame([(7, " ".join(passage)), (8, None)], "item_id long, text string")
+    found = {r["doc_id"]: r for r in contamination(documents(spark, texts), items).collect()}
+    assert {k: r["near_ids"] for k, r in found.items()} == {0: ["7"], 1: [], 2: ["7"], 3: [], 4: [], 5: []}
+    assert [k for k, r in found.items() if r["contaminated"]] == [2]
