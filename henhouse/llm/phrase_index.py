@@ -264,7 +264,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, one_in: i
 def without_contaminated(docs: DataFrame, items: DataFrame, **settings: int) -> DataFrame:
     """Drop the documents that test items contaminate; columns stay as they are.
 
-    Rows without a ``doc_id`` can't be named in a decision and stay.
+    Every row is judged by its text alone, so null and repeated ids don't matter.
     """
-    found = contamination(docs, items, span=None, **settings).where("contaminated").select("doc_id").distinct()
-    return docs.join(materialise(found, "contaminated-documents"), "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64("text")
+    found = contamination(docs.select(key.alias("doc_id"), "text"), items, span=None, **settings)
+    found = found.where("contaminated").select(F.col("doc_id").alias("_contaminated")).distinct()
+    return docs.join(materialise(found, "contaminated-texts"), key == F.col("_contaminated"), "left_anti")

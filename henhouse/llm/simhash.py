@@ -202,14 +202,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                     "component_id"))
 
 
-def one_of_each_group(docs: DataFrame, **settings: int) -> DataFrame:
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, agree: int = 3) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every group, once.
 
-    Columns stay as they are. Repeated rows are kept once. Rows without a
-    ``doc_id`` can't be named in a decision, so they all stay but for exact
-    repeats.
+    Columns stay as they are. Repeated rows are kept once. Rows are told apart
+    by id and text, so those with null or shared ids are grouped by their own
+    text; a group keeps a row without an id only if it has no other.
     """
-    copies = (near_duplicates(docs, **settings).where("doc_id != component_id")
-              .select("doc_id").distinct())
-    return (docs.join(materialise(copies, "near-copies"), "doc_id", "left_anti")
-            .dropDuplicates(["doc_id", "text"]).select(docs.columns))
+    text_key = F.xxhash64("text")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key.alias("text_key"))
+    prints = materialise(fingerprints(docs.select(row.alias("doc_id"), "text"), shingle_words), "fingerprints")
+    classes = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+                          .withColumn("node", F.col("fingerprint")), "fingerprint-classes")
+    groups = connected_components(fingerprint_links(classes, max_bits, agree))
+    named = classes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    kept = named.groupBy("group").agg(F.min("first").alias("kept"))
+    copies = (prints.join(named.join(kept, "group").select("fingerprint", "kept"), "fingerprint")
+              .where(~F.col("doc_id").eqNullSafe(F.col("kept")))
+              .select(F.col("doc_id.doc_id").alias("_copy_id"), F.col("doc_id.text_key").alias("_copy_text")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_copy_id")) & (text_key == F.col("_copy_text"))
+    return docs.join(materialise(copies, "near-copies"), same, "left_anti").dropDuplicates(["doc_id", "text"])

@@ -86,5 +86,11 @@ def test_null_ids_and_empty_table(spark):
                                   (None, "q", None, None, None)], SCHEMA)
     groups = {(r["doc_id"], r["component_id"]) for r in near_duplicates(docs).collect()}
     assert groups == {(None, 4), (4, 4), (None, None)}
-    assert one_of_each_group(docs).count() == 3
+    assert {(r["doc_id"], r["text"]) for r in one_of_each_group(docs).collect()} == {(4, "a b c d"), (None, "q")}
     assert near_duplicates(docs.limit(0)).count() == one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_shared_ids_take_no_other_text_along(spark):
+    one, two = " ".join(words(80, 50)), " ".join(words(81, 50))
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (None, two)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in one_of_each_group(docs).collect()) == [(1, one), (2, two)]

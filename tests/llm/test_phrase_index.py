@@ -102,3 +102,10 @@ def test_documents_get_proximity_matches(spark, monkeypatch):
     found = {r["doc_id"]: r for r in contamination(documents(spark, texts), items).collect()}
     assert {k: r["near_ids"] for k, r in found.items()} == {0: ["7"], 1: [], 2: ["7"], 3: [], 4: [], 5: []}
     assert [k for k, r in found.items() if r["contaminated"]] == [2]
+
+
+def test_null_and_shared_ids_are_judged_by_text(spark):
+    passage, clean = " ".join(words(90, 20)), " ".join(words(91, 20))
+    docs = spark.createDataFrame([(1, passage), (1, clean), (None, passage), (None, clean)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    assert {tuple(r) for r in without_contaminated(docs, items).collect()} == {(1, clean), (None, clean)}
