@@ -189,8 +189,12 @@ def with_known_language(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
     """Drop documents that hold no language; fill ``lang`` where it is missing.
 
     Columns stay as they are. The decision needs no id, so rows with null or
-    repeated ids are judged by their own text.
+    repeated ids are judged by their own text. When no language was learnt,
+    every text with a letter stays, ``und`` where ``lang`` is missing.
     """
+    if not model[0]:
+        lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+        return lettered.withColumn("lang", F.coalesce("lang", F.lit(UNDETERMINED)))
     rows = docs.select("text", F.struct(*docs.columns).alias("_row"))
     judged = identify_languages(rows, model, ["_row"]).where(F.col("lang_pred") != UNDETERMINED)
     known = F.coalesce("_row.lang", "lang_pred").alias("lang")

@@ -160,6 +160,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     keep = ["doc_id", *(keep or ())]
     described = materialise(described_texts(docs, keep, tokenizer or tokenizer_file()), "text-statistics")
     rows, domains = training_rows(described, labels, "domain")
+    if not len(rows) and described.isEmpty():  # any model will do
+        rows, domains = np.zeros((1, len(NAMES))), np.array(["none"])
     if not len(rows):
         raise ValueError("no labelled document to learn domains from")
     model = fit_domains(rows, domains)

@@ -45,6 +45,8 @@ def test_mixture_names_both_languages(spark):
     assert kept.where("lang IS NULL").count() == 0
     nothing = learn_languages(docs)
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {"und"}
+    kept = with_known_language(docs, nothing)
+    assert kept.columns == docs.columns and {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(k, "und") for k in lettered}
 
 
 def test_quality_of_held_out_documents(corpus):
@@ -95,4 +97,6 @@ def test_mixing_keeps_columns_and_odd_rows(spark):
     result = mixed(docs, labels, {"a": 1.0, "b": 1.0})
     assert result.columns == docs.columns and 0 < result.count()
     with pytest.raises(ValueError, match="no labelled document"):
-        mixed(spark.createDataFrame([], SCHEMA), labels, {"a": 1.0})
+        mixed(docs, labels.limit(0), {"a": 1.0})
+    empty = mixed(spark.createDataFrame([], SCHEMA), labels, {"a": 1.0})
+    assert empty.count() == 0 and empty.columns == spark.createDataFrame([], SCHEMA).columns
