@@ -139,7 +139,7 @@ def train_dictionary(docs: DataFrame, encode: TextEncoder, end_id: int) -> bytes
     Empty when there are too few short documents to learn from.
     """
     short = docs.where(F.octet_length("text").between(1, TRAINING_BYTES)).select("doc_id", "text")
-    share = max(1, docs.count() // TRAINING_DOCS)
+    share = max(1, short.count() // TRAINING_DOCS)
     rows = short.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).limit(2 * TRAINING_DOCS).collect()
     end = np.array([end_id], encode.id_type).tobytes()
     samples = [ids + end for ids in encode.encode([row["text"] for row in rows])]

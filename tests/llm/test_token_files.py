@@ -9,7 +9,8 @@ import pytest
 from samples import SCHEMA, documents, odd_texts, with_clashes, words
 from tokenizers import Tokenizer
 
-from henhouse.llm.token_files import TextEncoder, read_token_files, write_token_files
+from henhouse.llm import token_files
+from henhouse.llm.token_files import TextEncoder, read_token_files, train_dictionary, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,11 @@ def test_repeated_and_null_ids_and_empty_table(spark, tokenizer, tmp_path):
     assert rows == [(0, None, 1), (1, 5, 2), (3, 5, 2)]
     write_token_files(docs.limit(0), f"{tmp_path}/empty", tokenizer)
     assert read_token_files(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_few_short_documents_among_long_ones_train_the_dictionary(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "TRAINING_DOCS", 200)
+    monkeypatch.setattr(token_files, "TRAINING_BYTES", 4000)
+    texts = [" ".join(words(s, 500)) for s in range(200)] + ["long " * 1000] * 3000
+    with open(tokenizer, encoding="utf-8") as file:
+        assert train_dictionary(documents(spark, texts), TextEncoder(file.read()), 0)
