@@ -16,6 +16,7 @@ from henhouse.llm.language import held_out, identify_languages, learn_languages
 from henhouse.llm.mixing import mixing_rates
 from henhouse.llm.phrase_index import contamination
 from henhouse.llm.quality import score_quality
+from henhouse.llm.resampling import resample
 from henhouse.llm.sharding import shuffle_into_shards
 from henhouse.llm.simhash import near_duplicates
 from henhouse.llm.site_lines import drop_site_boilerplate, html_lines
@@ -90,3 +91,9 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                          F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the rank of the quarter drawn by it."""
+    scored = resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=25, min_words=20)
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
