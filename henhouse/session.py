@@ -69,14 +69,14 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), *parts])
 
 
-def materialise(df: DataFrame, label: str) -> DataFrame:
+def materialise(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write a DataFrame as Parquet to a new shared folder and read it back.
 
     Cuts lineage: lost executors cost a reread, not a recomputation, and
     later jobs plan with the real size of the data.
     """
     path = scratch_path(df.sparkSession, f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
