@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from henhouse.llm.quality import training_rows
 from henhouse.llm.text_arrays import utf8_pieces
 from henhouse.llm.text_statistics import NAMES, as_lists, as_matrix, describe
-from henhouse.llm.token_files import encoder, tokenizer_file
+from henhouse.llm.text_encoder import encoder
+from henhouse.llm.token_files import tokenizer_file
 from henhouse.session import materialise, package_on_workers
 
 #: Rounds of gradient steps at most, and the relative error of a domain total that is good enough.
@@ -82,11 +83,9 @@ def described_texts(docs: DataFrame, keep: list[str], tokenizer: str) -> DataFra
             statistics, counts = [np.zeros((0, len(NAMES)))], []
             for _, data, offsets in utf8_pieces(texts):
                 statistics.append(describe(data, offsets))
-                whole = [data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])]
-                counts += [len(ids) // encode.id_type.itemsize for ids in encode.encode(whole)]
+                counts += encode.encode_utf8(data, offsets)[1].tolist()
             yield pa.StructArray.from_arrays([as_lists(np.concatenate(statistics)), pa.array(counts, pa.int64())],
                                              ["statistics", "n_tokens"])
-        encode.forget()
 
     keep = [name for name in keep if name not in ("statistics", "n_tokens")]
     # called nondeterministic so that the two fields don't take a run each

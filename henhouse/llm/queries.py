@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from henhouse.llm.language import held_out, identify_languages, learn_languages
 from henhouse.llm.mixing import mixing_rates
+from henhouse.llm.packing import packed_pieces
 from henhouse.llm.phrase_index import contamination
 from henhouse.llm.quality import score_quality
 from henhouse.llm.resampling import resample
@@ -97,3 +98,9 @@ def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Likeness of every document to the benchmark texts, and the rank of the quarter drawn by it."""
     scored = resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=25, min_words=20)
     return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document, whole or in pieces, in training sequences of 2048 tokens."""
+    return packed_pieces(table(spark, folder, "documents"), tokenizer_file(), capacity=2048).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -18,11 +18,8 @@ ids of the shard before the block.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
-import re
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +27,9 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from henhouse.llm.text_arrays import utf8_pieces
+from henhouse.llm.text_encoder import TextEncoder, encoder, with_end
 from henhouse.session import package_on_workers
 
 #: Documents that train the dictionary, about, and their longest text in bytes.
@@ -40,14 +37,7 @@ from henhouse.session import package_on_workers
 TRAINING_DOCS, TRAINING_BYTES = 2000, 16_384
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
-#: Pieces of text whose ids a worker remembers, twice over at most, and how many from task to task.
-REMEMBERED, KEPT = 500_000, 50_000
-
-#: White space with the characters up to the next place where a text can be cut:
-#: before a space or line end after other characters, before . or , after a letter or digit.
-_PIECES = re.compile(r"\s*\S[^\s.,]*(?:(?<![^\W_])[.,][^\s.,]*)*(?:[^\S \n]\s*\S*)*|\s+")
-_PLAIN = re.compile(r" ?\S+")
-_ENCODERS: dict[str, TextEncoder] = {}
+
 _BLOCKS = ("shard int, shard_start long, doc_ids array<{id}>, counts array<long>, offsets array<long>, "
            "id_bytes int, dictionary_hash string, payload binary")
 
@@ -57,82 +47,6 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class TextEncoder:
-    """Encodes whole texts, running the tokenizer once for each distinct piece.
-
-    Byte-level tokenizers cut a text before white space that follows other
-    characters, and between letters and punctuation, and never join tokens
-    across the cut, so the ids of a text are
-    those of its pieces in order. Words repeat, so most pieces are known.
-    Other tokenizers, and texts with the strings of special tokens, are
-    encoded in one go.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        rules = json.loads(definition)
-        split = rules.get("pre_tokenizer") or {}
-        self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                         and not split.get("add_prefix_space") and not rules.get("normalizer"))
-        added = [re.escape(token["content"]) for token in rules.get("added_tokens", ())]
-        self.special = re.compile("|".join(added) or r"(?!)")
-        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.line_ids = self._whole("\n")
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.id_type).tobytes()
-
-    def _whole(self, text: str) -> bytes:
-        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces; plain ones go through the tokenizer many at a time."""
-        plain = [piece for piece in pieces if _PLAIN.fullmatch(piece)]
-        if len(self.line_ids) != self.id_type.itemsize:
-            plain = []
-        groups = [plain[k:k + 1000] for k in range(0, len(plain), 1000)]
-        line = int(np.frombuffer(self.line_ids, self.id_type)[0]) if plain else -1
-        joined = self.tokenizer.encode_batch_fast(["\n".join(g) for g in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, joined):
-            ids = np.array(encoding.ids, self.id_type)
-            cuts = np.flatnonzero(ids == line).tolist()
-            for piece, a, b in zip(group, [-1, *cuts], [*cuts, len(ids)], strict=True):
-                self.recent[piece] = ids[a + 1:b].tobytes()
-        for piece in pieces:
-            if piece not in self.recent:
-                self.recent[piece] = self._whole(piece)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian numbers of ``id_type``."""
-        if not self.by_piece:
-            return [self._whole(text) for text in texts]
-        if len(self.recent) > REMEMBERED:
-            self.older, self.recent = self.recent, {}
-        cut = [None if self.special.search(text) else _PIECES.findall(text) for text in texts]
-        new = set().union(*filter(None, cut)).difference(self.recent)
-        known = {piece: self.older[piece] for piece in new if piece in self.older}
-        self.recent.update(known)
-        self._learn(list(new.difference(known)))
-        ids_of = self.recent.__getitem__
-        return [self._whole(text) if pieces is None else b"".join(map(ids_of, pieces))
-                for text, pieces in zip(texts, cut)]
-
-    def forget(self) -> None:
-        """Free memory for whatever the worker does next; keep the pieces met first, the commonest."""
-        self.recent, self.older = dict(islice(self.recent.items(), KEPT)), {}
-
-
-def encoder(definition: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer definition; it lives on between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(definition)
-    return _ENCODERS[key]
-
-
 def train_dictionary(docs: DataFrame, encode: TextEncoder, end_id: int) -> bytes:
     """A dictionary from about ``TRAINING_DOCS`` short documents spread over the corpus.
 
@@ -178,13 +92,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, dictionary = shared.value
         encode, (packer, _) = encoder(definition), _packer(dictionary)
-        end = np.array([end_id], encode.id_type).tobytes()
         width, start, shard = encode.id_type.itemsize, 0, TaskContext.get().partitionId()
         for batch in batches:
             for rows, data, offsets in utf8_pieces(batch.column(1)):
-                texts = [data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])]
-                ids = [found + end for found in encode.encode(texts)]
-                counts, frames = [len(x) // width for x in ids], [packer.compress(x) for x in ids]
+                ids, counts = with_end(*encode.encode_utf8(data, offsets), end_id)
+                ends = (np.cumsum(counts) * width).tolist()
+                packed = memoryview(ids).cast("B")
+                frames = [packer.compress(packed[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
                 cuts = np.cumsum([0, *map(len, frames)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard], pa.int32()), pa.array([start]),
@@ -192,8 +106,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                      pa.array([counts], pa.list_(pa.int64())), pa.array([cuts], pa.list_(pa.int64())),
                      pa.array([width], pa.int32()), pa.array([digest]), pa.array([b"".join(frames)])],
                     ["shard", "shard_start", "doc_ids", "counts", "offsets", "id_bytes", "dictionary_hash", "payload"])
-                start += sum(counts)
-        encode.forget()
+                start += int(counts.sum())
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
