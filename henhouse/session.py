@@ -7,11 +7,15 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: The application whose workers already have this package.
 _SHIPPED: dict[str, str] = {}
+#: Open lists of the folders written by ``materialise``.
+_NOTES: list[list[str]] = []
 
 #: Settings every job expects: AQE on (runtime coalescing, skew-join splitting
 #: and size-checked broadcast conversion), UTC session time, no web UI.
@@ -76,10 +80,33 @@ def materialise(df: DataFrame, label: str, compression: str = "snappy") -> DataF
     later jobs plan with the real size of the data.
     """
     path = scratch_path(df.sparkSession, f"{label}-{uuid.uuid4().hex}")
+    for notes in _NOTES:
+        notes.append(path)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def noted_tables() -> Iterator[list[str]]:
+    """Collect the folders that :func:`materialise` writes within the ``with`` block."""
+    notes: list[str] = []
+    _NOTES.append(notes)
+    try:
+        yield notes
+    finally:
+        _NOTES.remove(notes)
+
+
+def delete_tables(spark: SparkSession, notes: list[str], still_read: DataFrame) -> None:
+    """Delete noted folders, except those that ``still_read`` reads, and take them off the list."""
+    in_use = {os.path.dirname(file).rpartition("/")[2] for file in still_read.inputFiles()} if notes else set()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for path in [path for path in notes if path.rpartition("/")[2] not in in_use]:
+        folder = hadoop(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        notes.remove(path)
+
+
 def package_on_workers(spark: SparkSession) -> None:
     """Make this package importable in every Python worker of the session.
 
