@@ -11,6 +11,7 @@ and the list of steps.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -27,8 +28,10 @@ from henhouse.llm.text_encoder import encoder
 from henhouse.llm.token_files import tokenizer_file
 from henhouse.session import materialise, package_on_workers
 
-#: Rounds of gradient steps at most, and the relative error of a domain total that is good enough.
-ROUNDS, TOLERANCE = 40, 0.001
+#: Relative error of a domain total that is good enough, and the share that a round must take off the squared error to go on.
+TOLERANCE, PROGRESS = 0.001, 0.002
+#: Step lengths tried in every round.
+LENGTHS = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
 
 
 class DomainModel(NamedTuple):
@@ -108,37 +111,51 @@ def domain_shares(described: DataFrame, model: DomainModel, keep: list[str]) ->
     return described.select(*keep, words.alias("n_words"), "n_tokens", shares("statistics").alias("domain_shares"))
 
 
-def rate(steps: list[list[float]]) -> Column:
-    """A document's rate after the given steps, from its ``domain_shares``."""
+def rate(steps: list[list[float]], start: Column | None = None) -> Column:
+    """A document's rate after the given steps, from its ``domain_shares`` and the rate at the start, one by default."""
     def after(before: Column, step: list[float]) -> Column:
         change = sum(F.get("domain_shares", F.lit(k)) * F.lit(x) for k, x in enumerate(step))
         return F.greatest(F.lit(0.0), before - change)
 
-    return reduce(after, steps, F.lit(1.0))
+    return reduce(after, steps, F.lit(1.0) if start is None else start)
 
 
 def fit_rates(shares: DataFrame, targets: list[float]) -> list[list[float]]:
     """Gradient steps that bring the expected tokens of each domain to its target weight.
 
     The total stays that of all documents. A domain without any tokens can't be
-    reached and is left out of the balance.
+    reached and is left out of the balance. Steps end when the targets are met or
+    the error stops falling; then the nearest weights are reported as a warning.
     """
-    def totals(steps: list[list[float]]) -> np.ndarray:
-        sums = [F.sum(F.col("n_tokens") * F.get("domain_shares", F.lit(k)) * rate(steps)) for k in range(len(targets))]
-        return np.array([x or 0.0 for x in shares.agg(*[s.alias(f"t{k}") for k, s in enumerate(sums)]).first()])
-
-    current = totals([])
+    def totals(steps: list[list[float]], next_steps: list[list[float]]) -> np.ndarray:
+        """Tokens of each domain after the steps and one of several next ones, a row for each."""
+        rows = shares.select("n_tokens", "domain_shares", rate(steps).alias("_rate"))
+        sums = [F.sum(F.col("n_tokens") * F.get("domain_shares", F.lit(k)) * rate([step], F.col("_rate")))
+                for step in next_steps for k in range(len(targets))]
+        found = rows.agg(*[total.alias(f"t{k}") for k, total in enumerate(sums)]).first()
+        return np.array([x or 0.0 for x in found]).reshape(len(next_steps), -1)
+
+    current = totals([], [[0.0] * len(targets)])[0]
     present = current > 0
     wanted = np.where(present, targets, 0)
     wanted = wanted / (wanted.sum() or 1) * current.sum()
+
+    def errors(reached: np.ndarray) -> np.ndarray:
+        return np.where(present, (reached - wanted) / np.maximum(current, 1e-9), 0)
+
     steps: list[list[float]] = []
     reached = current
-    for _ in range(ROUNDS):
-        error = np.where(present, (reached - wanted) / np.maximum(current, 1e-9), 0)
-        if np.abs(error).max(initial=0) < TOLERANCE:
+    while np.abs(errors(reached)).max(initial=0) >= TOLERANCE:
+        tries = [(length * errors(reached)).tolist() for length in LENGTHS]
+        tried = totals(steps, tries)
+        losses = [(current * errors(x) ** 2).sum() for x in tried]
+        best = int(np.argmin(losses))
+        if losses[best] > (1 - PROGRESS) * (current * errors(reached) ** 2).sum():
+            nearest = (reached / (reached.sum() or 1)).round(4).tolist()
+            warnings.warn(f"the domains can't reach their target weights {targets}; nearest are {nearest}", stacklevel=2)
             break
-        steps.append(error.tolist())
-        reached = totals(steps)
+        steps.append(tries[best])
+        reached = tried[best]
     return steps
 
 
@@ -166,7 +183,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     model = fit_domains(rows, domains)
     shares = materialise(domain_shares(described, model, []), "domain-shares")
     steps = fit_rates(shares, [targets.get(domain, 0.0) for domain in model.domains])
-    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "n_tokens", "domain_shares"), F.lit(1 << 30)) / float(1 << 30)
     return (domain_shares(described, model, keep).withColumn("rate", rate(steps))
             .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
 

@@ -209,8 +209,8 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
     by id and text, so those with null or shared ids are grouped by their own
     text; a group keeps a row without an id only if it has no other.
     """
-    text_key = F.xxhash64("text")
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key.alias("text_key"))
+    keys = {"_unnamed": F.col("doc_id").isNull(), "_text_key": F.xxhash64("text")}
+    row = F.struct(keys["_unnamed"].alias("unnamed"), "doc_id", keys["_text_key"].alias("text_key"))
     prints = materialise(fingerprints(docs.select(row.alias("doc_id"), "text"), shingle_words), "fingerprints")
     classes = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
                           .withColumn("node", F.col("fingerprint")), "fingerprint-classes")
@@ -219,6 +219,10 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
     kept = named.groupBy("group").agg(F.min("first").alias("kept"))
     copies = (prints.join(named.join(kept, "group").select("fingerprint", "kept"), "fingerprint")
               .where(~F.col("doc_id").eqNullSafe(F.col("kept")))
-              .select(F.col("doc_id.doc_id").alias("_copy_id"), F.col("doc_id.text_key").alias("_copy_text")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_copy_id")) & (text_key == F.col("_copy_text"))
-    return docs.join(materialise(copies, "near-copies"), same, "left_anti").dropDuplicates(["doc_id", "text"])
+              .select(F.col("doc_id.unnamed").alias("_unnamed"), F.col("doc_id.text_key").alias("_text_key"),
+                      F.xxhash64("doc_id.doc_id").alias("_id_key")).distinct())
+    # the same plain keys in both steps, so that whole texts are shuffled once
+    keyed = docs.withColumns({**keys, "_id_key": F.xxhash64("doc_id")})
+    names = ["_unnamed", "_id_key", "_text_key"]
+    return (keyed.join(materialise(copies, "near-copies"), names, "left_anti")
+            .dropDuplicates([*names, "doc_id", "text"]).select(docs.columns))

@@ -42,8 +42,11 @@ def drop_site_boilerplate(pages: DataFrame, most_pages: float = 0.05, least_page
     ``page_id``, ``host``, ``text`` (the lines left, trimmed, without empty
     ones), ``n_lines`` and ``n_dropped``. A line counts once per page. Sites of
     all sizes are judged alike; lines of pages without a host stay. Null texts
-    have no lines and give an empty text. Repeated rows count and return as
-    often as they occur.
+    have no lines and give an empty text. Repeated rows return as often as
+    they occur.
+
+    Pages of a site with the same lines count as one, so an article does not vanish
+    because it has two addresses.
 
     A site has at most (lines of a mean page / ``most_pages``) such lines, so
     the list that meets each page stays short however large the site is.
@@ -52,7 +55,8 @@ def drop_site_boilerplate(pages: DataFrame, most_pages: float = 0.05, least_page
     lines = materialise(pages.select("page_id", host_of(F.col("url")).alias("host"),
                                      F.filter(trimmed, lambda x: x != "").alias("lines")), "page-lines")
     keys = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
-    seen = lines.where("host IS NOT NULL").select("host", keys.alias("keys"))
+    # pages with the same lines are one page under several addresses
+    seen = lines.where("host IS NOT NULL").select("host", F.array_sort(keys).alias("keys")).distinct()
     # the pages of a site are counted as one more line, the null one, which every page has
     counts = (seen.select("host", F.explode(F.array_append("keys", F.lit(None).cast("long"))).alias("key"))
               .groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")))

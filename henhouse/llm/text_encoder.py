@@ -18,10 +18,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from henhouse.llm.text_arrays import PIECE_BYTES, hash_spans, utf8_pieces
+from henhouse.llm.text_arrays import hash_spans, utf8_pieces
 
 #: Pieces that a worker remembers, and ids of pieces; beyond either it starts afresh.
-REMEMBERED, REMEMBERED_IDS = 2_000_000, 16_000_000
+REMEMBERED, REMEMBERED_IDS = 500_000, 8_000_000
+#: Bytes of text encoded at once: enough for numpy, small beside the tokenizer itself.
+SLICE_BYTES = 1 << 18
 #: Pieces without white space inside that go through the tokenizer as one text.
 TOGETHER = 100
 _PLAIN = re.compile(r" ?\S+")
@@ -164,7 +166,7 @@ class TextEncoder:
                 else:
                     ids += self._ids([data[a:b].tobytes().decode()])
             return np.concatenate([np.zeros(0, self.id_type), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
-        found, before, at, size = [], np.zeros(len(offsets), np.int64), 0, PIECE_BYTES
+        found, before, at, size = [], np.zeros(len(offsets), np.int64), 0, SLICE_BYTES
         while at < len(data):
             stop = min(at + size, len(data))
             marks = safe_cuts(data[at:stop])
@@ -180,7 +182,7 @@ class TextEncoder:
             found.append(ids)
             sums = np.concatenate([[0], np.cumsum(counts)])
             before += sums[np.searchsorted(starts, np.clip(offsets - at, 0, stop - at))]
-            at, size = stop, PIECE_BYTES
+            at, size = stop, SLICE_BYTES
         return np.concatenate([np.zeros(0, self.id_type), *found]), np.diff(before)
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -11,7 +11,7 @@ from samples import SCHEMA, documents, odd_texts, with_clashes, words
 from tokenizers import Tokenizer
 
 from henhouse.llm.language import held_out, identify_languages, learn_languages, with_known_language
-from henhouse.llm.mixing import mixed, mixing_rates
+from henhouse.llm.mixing import fit_rates, mixed, mixing_rates, rate
 from henhouse.llm.quality import fit_trees, predict, score_quality
 from henhouse.llm.token_files import tokenizer_file
 
@@ -82,6 +82,27 @@ def test_rates_reach_the_targets(spark, corpus):
     assert abs(rates.agg(F.avg("copies")).first()[0] - rates.agg(F.avg("rate")).first()[0]) < 0.1
 
 
+def test_unreachable_targets_give_the_least_squares_and_a_warning(spark):
+    random = np.random.default_rng(4)
+    first = random.uniform(0.4, 0.7, 60)
+    tokens = random.integers(1, 500, 60)
+    shares = np.column_stack([first, 1 - first])
+    rows = spark.createDataFrame([(int(n), s) for n, s in zip(tokens, shares.tolist())], "n_tokens long, domain_shares array<double>")
+    with pytest.warns(UserWarning, match="can't reach"):
+        steps = fit_rates(rows, [0.95, 0.05])
+    found = rows.select("n_tokens", "domain_shares", rate(steps).alias("rate")).collect()
+    reached = sum(r["n_tokens"] * r["rate"] * np.array(r["domain_shares"]) for r in found)
+    # the same problem by coordinate descent, one document at a time
+    parts, rates = shares * tokens[:, None], np.ones(60)
+    current, wanted = parts.sum(axis=0), np.array([0.95, 0.05]) * tokens.sum()
+    for _ in range(4000):
+        for k, part in enumerate(parts):
+            left = wanted - rates @ parts + rates[k] * part
+            rates[k] = max(0.0, (left * part / current).sum() / (part * part / current).sum())
+    loss = [((total - wanted) ** 2 / current).sum() for total in (reached, rates @ parts)]
+    assert loss[1] <= loss[0] * (1 + 1e-9) and loss[0] < 1.1 * loss[1]
+
+
 def test_whole_texts_weigh_their_tokens(spark):
     texts = [*odd_texts(), "".join(words(8, 3000))]  # the last one has no white space
     labels = spark.createDataFrame([(4, "a"), (5, "b"), (6, "a")], "doc_id long, domain string")

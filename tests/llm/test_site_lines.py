@@ -21,7 +21,8 @@ def test_lines_common_on_a_site_go(spark):
     for page_id, url, text in rows:
         lines = [line.strip() for line in (text or "").split("\n") if line.strip()]
         site = next((pages for name, pages in sites.items() if url and f"//{name}." in url.lower()), [])
-        share = {x: sum(x in {y.strip() for y in (t or "").split("\n")} for _, _, t in site) / max(len(site), 1) for x in lines}
+        different = {frozenset(y.strip() for y in (t or "").split("\n") if y.strip()) for _, _, t in site}
+        share = {x: sum(x in page for page in different) / max(len(different), 1) for x in lines}
         kept = [x for x in lines if share[x] <= 0.3]
         expected[page_id, "\n".join(kept), len(lines) - len(kept)] += 1
     assert found == expected and any(n for _, _, n in found)
@@ -49,6 +50,12 @@ def test_small_sites_lose_their_boilerplate(spark):
         assert found == {k: [f"Story {k}"] if size > 1 else ["menu", "Story 0", "footer"] for k in range(size)}
 
 
+def test_an_article_under_two_addresses_stays(spark):
+    # made-up pages
+    article = {k: [f"Story {k}", f"What happened on day {k}."] for k in range(20)} | {20: ["Story 7", "What happened on day 7."]}
+    assert lines_left(spark, {k: ["menu", *lines, "footer"] for k, lines in article.items()}) == article
+
+
 def test_html_becomes_lines(spark):
     page = "<html><!-- <p>x --><script>var t='</p>';</script><P class=a>One &amp; <b>two</b>\nthree</p><li>four<br>five</html>"
     text = spark.createDataFrame([(page,)], "html string").select(html_lines(F.col("html"))).first()[0]
