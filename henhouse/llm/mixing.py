@@ -31,7 +31,7 @@ from henhouse.session import materialise, package_on_workers
 #: Relative error of a domain total that is good enough, and the share that a round must take off the squared error to go on.
 TOLERANCE, PROGRESS = 0.001, 0.002
 #: Step lengths tried in every round.
-LENGTHS = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
+LENGTHS = tuple(2.0**k for k in range(-2, 9))
 
 
 class DomainModel(NamedTuple):
