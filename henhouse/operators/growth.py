@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from henhouse.functions.arrays import list_sum
-from henhouse.functions.keys import study_id
+from henhouse.functions.keys import study_id, with_study_id
 
 PEN = ["study_id", "pen"]
 PEN_PERIOD = ["study_id", "pen", "period"]
@@ -37,6 +37,11 @@ def _pen_window() -> Window:
     return Window.partitionBy(*PEN).orderBy("period")
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Rows with a ``study_id``: their own, if they have one, else that of their study code."""
+    return rows if "study_id" in rows.columns else with_study_id(rows)
+
+
 def _nullif_zero(c: Column) -> Column:
     return F.when(c != 0, c)
 
@@ -86,10 +91,10 @@ def pen_panel(pen_periods: DataFrame, deaths: DataFrame | None = None,
 
     Rows come from pen periods, plus period-0 rows of ``pen_weights`` for pens
     that have pen periods. List columns are summed before the shuffle so
-    only scalars move. ``in_pp`` marks rows backed by a pen-period record.
+    only scalars move. Inputs may bring their own ``study_id`` instead of a
+    ``study_code``, to compute growth for other groups of pens. ``in_pp`` marks rows backed by a pen-period record.
     """
-    pp = (pen_periods
-          .withColumn("study_id", study_id(F.col("study_code")))
+    pp = (_keyed(pen_periods)
           .select(
               *PEN_PERIOD, F.lit("pp").alias("src"), F.lit(None).cast("long").alias("row_no"),
               "arm", "n_initial", "start_date", "end_date",
@@ -100,13 +105,11 @@ def pen_panel(pen_periods: DataFrame, deaths: DataFrame | None = None,
               .alias("crate_total")))
     parts = [pp]
     if deaths is not None:
-        parts.append(deaths
-                     .withColumn("study_id", study_id(F.col("study_code")))
+        parts.append(_keyed(deaths)
                      .select(*PEN_PERIOD, F.lit("d").alias("src"), "row_no", "death_day",
                              "post_weighing_weight", "dead_weight", "dead_feed"))
     if pen_weights is not None:
-        parts.append(pen_weights
-                     .withColumn("study_id", study_id(F.col("study_code")))
+        parts.append(_keyed(pen_weights)
                      .select(*PEN_PERIOD, F.lit("pw").alias("src"),
                              F.col("wt_total").alias("pw_total"),
                              F.col("wt_bird").alias("pw_bird")))
@@ -295,7 +298,7 @@ def death_timeline(deaths: DataFrame) -> DataFrame:
     Deaths without a date are listed but not counted. The cumulative count
     uses a range frame on the date, so deaths of the same day share it.
     """
-    d = death_records(deaths)
+    d = with_study_id(deaths).repartition(*PEN).dropDuplicates(PEN_PERIOD + ["row_no"])
     pen_day = Window.partitionBy("study_id", "pen", "death_date")
     upto_day = Window.partitionBy("study_id", "pen").orderBy("death_date").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -255,14 +255,14 @@ def pen_dimension(dm: DataFrame, labels: DataFrame, key: str = "REGIME") -> Data
 
 
 def control_class_by_dose(label: Column) -> Column:
-    """Dose-based class: a label without doses is a control; which kind by its words."""
+    """Dose-based class: a label without doses is a control, which kind by its words; so is any marked ``ctrl``."""
     dose_part = F.get(F.split(label, " - "), 1)
     empty = dose_part.isNull() | (trim_ws(dose_part) == "")
     pos, neg, dys = label.contains("Positive"), label.contains("Negative"), \
         label.contains("Régime dysbiose")
     return (F.when(empty & (pos | ~(pos | neg | dys)), F.lit("Positive control"))
             .when(empty & neg, F.lit("Negative control"))
-            .when(empty & label.contains("ctrl"), F.lit("Positive control"))
+            .when(label.contains("ctrl"), F.lit("Positive control"))
             .otherwise(F.lit("Study")))
 
 

@@ -175,8 +175,8 @@ def protocol_tokens(block: DataFrame) -> DataFrame:
         .withColumn("token", trim_ws(F.col("token")))
 
 
-def product_parameters(block: DataFrame, code_list: DataFrame) -> DataFrame:
-    """Test products, lots and diets, deduplicated and numbered by first appearance.
+def protocol_names(block: DataFrame) -> DataFrame:
+    """Protocol tokens as names in ``TSVAL``.
 
     Tokens starting with a stop prefix are dropped; activity suffixes
     (``<n> FTU``) and percentage prefixes (``<n.n>%``) are cut off.
@@ -184,8 +184,12 @@ def product_parameters(block: DataFrame, code_list: DataFrame) -> DataFrame:
     t = protocol_tokens(block).where(~F.col("token").rlike(PRODUCT_STOP_PREFIX))
     v = F.split(F.col("token"), r"\d+\s+FTU")[0]
     v = F.element_at(F.split(v, r"\d+\.\d+%"), -1)
-    t = t.withColumn("TSVAL", trim_ws(v)).where(F.col("TSVAL").isNotNull() & (F.col("TSVAL") != ""))
-    first = t.groupBy("STUDYID", "TSPARMCD", "TSVAL").agg(
+    return t.withColumn("TSVAL", trim_ws(v)).where(F.col("TSVAL").isNotNull() & (F.col("TSVAL") != ""))
+
+
+def product_parameters(block: DataFrame, code_list: DataFrame) -> DataFrame:
+    """Test products, lots and diets, deduplicated and numbered by first appearance."""
+    first = protocol_names(block).groupBy("STUDYID", "TSPARMCD", "TSVAL").agg(
         F.min(F.struct("col_no", "pos")).alias("first"))
     seq = F.row_number().over(Window.partitionBy("STUDYID", "TSPARMCD").orderBy("first"))
     return with_labels(first.withColumn("TSSEQ", seq).drop("first"), code_list)

@@ -7,8 +7,6 @@ table folder unless a location is given.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -175,44 +173,6 @@ def entry_sheet_job(spark: SparkSession, root: str, location: str | None = None)
     return out.withColumn("published", F.lit(name))
 
 
-def batch_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Per-study stage checks: one error row per study and failing stage.
-
-    Each stage is a set of conditions a study must meet for that stage to
-    produce rows; studies failing a stage are skipped by it while every other
-    study completes. Stages: ``growth`` (pen periods with an initial count),
-    ``design`` (a pen list), ``protocol`` (an ``Items`` row and dated
-    milestones in the grid).
-    """
-    pp = read_table(spark, root, "pen_periods")
-    pens = read_table(spark, root, "pens")
-    block = P.protocol_block(read_table(spark, root, "protocol_cells"))
-    studies = reduce(DataFrame.unionByName, [
-        pp.select(study_id(F.col("study_code")).alias("study_id")),
-        pens.select(study_id(F.col("study_code")).alias("study_id")),
-        block.select(study_id(F.col("study_code")).alias("study_id"))]).distinct()
-    growth = growth_errors(pp)
-    design = (studies.join(pens.select(study_id(F.col("study_code")).alias("study_id")).distinct(),
-                           "study_id", "left_anti")
-              .select("study_id", F.lit("design").alias("stage"),
-                      F.lit("study has no pen list").alias("message")))
-    labels = block.where(F.col("col_no") == 0).groupBy(
-        study_id(F.col("study_code")).alias("study_id")).agg(
-        F.max((F.trim("value") == "Items").cast("int")).alias("has_items"))
-    dated = (P.milestones(block).groupBy("STUDYID").agg(F.count("*").alias("n_dates"))
-             .withColumnRenamed("STUDYID", "study_id"))
-    proto = (studies.join(labels, "study_id", "left").join(dated, "study_id", "left")
-             .where(F.coalesce("has_items", F.lit(0)) == 0)
-             .select("study_id", F.lit("protocol").alias("stage"),
-                     F.lit("protocol grid missing or without an Items row").alias("message"))
-             .unionByName(studies.join(labels, "study_id", "left").join(dated, "study_id", "left")
-                          .where((F.coalesce("has_items", F.lit(0)) == 1)
-                                 & F.col("n_dates").isNull())
-                          .select("study_id", F.lit("protocol").alias("stage"),
-                                  F.lit("protocol grid has no dated milestone").alias("message"))))
-    return growth.unionByName(design).unionByName(proto)
-
-
 def subject_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Temporary DM subject keys shared by several birds."""
     return D.key_collisions(subjects.demographics(spark, root))
@@ -232,3 +192,16 @@ def workbook_ingest_job(spark: SparkSession, folder: str, location: str | None =
     sinks.publish_table(errors, "workbook_errors", location=location, schema=errors.schema)
     cells = W.workbook_cells(decoded)
     return sinks.publish_table(cells, "workbook_cells", location=location, schema=cells.schema)
+
+
+def workbook_calendar_job(spark: SparkSession, folder: str, location: str | None = None,
+                          sheet: str = "Infos") -> DataFrame:
+    """Read the protocol sheet of every workbook under ``folder`` and publish its feeding periods.
+
+    Writes ``workbook_fp`` and ``workbook_fp_errors``, one row per unreadable file.
+    """
+    decoded = sinks.cut_lineage(W.read_workbooks(spark, folder, [sheet]))
+    errors = W.workbook_errors(decoded)
+    sinks.publish_table(errors, "workbook_fp_errors", location=location, schema=errors.schema)
+    block = sinks.cut_lineage(P.protocol_block(W.workbook_cells(decoded).drop("sheet")))
+    return sinks.publish_table(P.feeding_periods(block), "workbook_fp", location=location, schema=FP_SCHEMA)
