@@ -123,14 +123,18 @@ def quarantine_split(spark: SparkSession, root: str, location: str | None = None
 
     Writes ``weighings_checked`` (clean rows) and ``weighings_quarantine``
     (failed rows with reasons); the clean table ``weighings_valid`` is
-    published only when no row failed. Returns the quarantined rows.
+    published only when no row failed. All three show parts of one folder, so the
+    weighings are written once. Returns the quarantined rows.
     """
-    clean, failed = cleaning.quarantine_sides(spark, root, materialise=True)
-    clean = sinks.publish_table(clean, "weighings_checked", location=location, schema=clean.schema)
-    failed = sinks.publish_table(failed, "weighings_quarantine", location=location,
-                                 schema=failed.schema)
-    if failed.isEmpty():
-        sinks.publish_table(clean, "weighings_valid", location=location, schema=clean.schema)
+    checked = Q.validate_rows(read_table(spark, root, "weighings").dropDuplicates(["row_no"]), cleaning.RING_RULES)
+    checked = (checked.withColumn("fail_reason", F.when(F.size("fail_reasons") > 0, F.array_join("fail_reasons", "; ")))
+               .withColumn("failed", F.col("fail_reason").isNotNull()).drop("fail_reasons"))
+    written, any_failed = sinks.write_by_outcome(checked, "failed", "weighings_by_outcome", location=location)
+    clean = checked.drop("fail_reason").schema
+    sinks.point_table(spark, "weighings_checked", written, "failed", False, clean)
+    failed = sinks.point_table(spark, "weighings_quarantine", written, "failed", True, checked.schema)
+    if not any_failed:
+        sinks.point_table(spark, "weighings_valid", written, "failed", False, clean)
     return failed.select("study_code", "pen", "animal_no", "period", "row_no", "ring_1", "ring_2",
                          "fail_reason")
 

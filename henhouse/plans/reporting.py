@@ -176,6 +176,7 @@ def export_model(spark: SparkSession, root: str, target: str | None = None) -> D
     """Export the model, then replace only the results table, leaving the rest untouched."""
     target = target or scratch_path(spark, "model_export")
     tables = model_tables(spark, root)
+    tables["results"] = sinks.cut_lineage(tables["results"])  # exported twice, computed once
     written = sinks.export_model(tables, target)
     sinks.export_model(tables, target, only=["results"])
     return _export_listing(spark, written)

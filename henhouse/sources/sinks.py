@@ -10,6 +10,7 @@ the session knows (``delta``, ``orc`` ...) can be named instead.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,24 +68,47 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_by_outcome(checked: DataFrame, failed_flag: str, name: str, *, location: str | None = None,
+                     fmt: str = "parquet") -> tuple[str, bool]:
+    """Write a validated table once, passed and failed rows apart; return its new folder and whether any row failed.
+
+    Each call writes a folder of its own, so tables that point to earlier ones keep
+    their rows. Rows without an outcome count as failed.
+    """
+    spark = checked.sparkSession
+    path = os.path.join(location or default_location(spark), f"{name}-{uuid.uuid4().hex}")
+    flagged = checked.withColumn(failed_flag, F.coalesce(F.col(failed_flag), F.lit(True)))
+    flagged.write.format(fmt).partitionBy(failed_flag).save(path)
+    outcomes = spark.read.schema(flagged.schema).format(fmt).load(path)
+    return path, not outcomes.where(F.col(failed_flag)).isEmpty()
+
+
+def point_table(spark: SparkSession, name: str, written: str, failed_flag: str, failed: bool, schema: T.StructType,
+                fmt: str = "parquet") -> DataFrame:
+    """Let table ``name`` show the passed or the failed rows of a folder by :func:`write_by_outcome`.
+
+    Nothing is copied: the table replaces an older one of that name, whose files stay.
+    """
+    path = os.path.join(written, f"{failed_flag}={str(failed).lower()}")
+    columns = T.StructType([field for field in schema.fields if field.name != failed_flag])
+    spark.createDataFrame([], columns).write.format(fmt).mode("append").save(path)  # there may be no such row
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt, schema=columns)
+    return spark.table(name)
+
+
 def publish_gate(checked: DataFrame, failed_flag: str, clean_name: str, reject_name: str, *,
                  location: str | None = None, fmt: str = "parquet") -> tuple[str, DataFrame]:
     """All-or-nothing publish of a validated table.
 
-    ``checked`` carries a boolean column ``failed_flag``. When no row failed
-    the clean rows are published as ``clean_name``; otherwise only the
-    rejected rows are published, as ``reject_name``, and the clean table is
-    left as it was. Returns which table was written and its rows.
+    ``checked`` carries a boolean column ``failed_flag``. It is written once; when
+    no row failed, table ``clean_name`` shows all rows, otherwise ``reject_name``
+    shows the rejected ones and the clean table is left as it was. Returns which
+    table was set and its rows.
     """
-    stable = cut_lineage(checked)
-    rejects = stable.where(F.col(failed_flag))
-    if rejects.isEmpty():
-        out = publish_table(stable.drop(failed_flag), clean_name, location=location, fmt=fmt,
-                            schema=T.StructType([f for f in stable.schema.fields
-                                                 if f.name != failed_flag]))
-        return clean_name, out
-    out = publish_table(rejects.drop(failed_flag), reject_name, location=location, fmt=fmt)
-    return reject_name, out
+    written, failed = write_by_outcome(checked, failed_flag, clean_name, location=location, fmt=fmt)
+    name = reject_name if failed else clean_name
+    return name, point_table(checked.sparkSession, name, written, failed_flag, failed, checked.schema, fmt)
 
 
 def export_model(tables: dict[str, DataFrame], root: str, *, fmt: str = "parquet",
@@ -123,7 +147,9 @@ def typed_append(df: DataFrame, name: str, schema: T.StructType = PRODUCT_TABLE_
     """Append rows to a declared table, casting them to its types.
 
     The table is created on first use. Text that does not parse as a
-    declared number becomes null rather than failing the append.
+    declared number becomes null rather than failing the append. Each batch has a
+    folder named by its content, times left aside, so appending it again, also
+    after a failure half-way, replaces its own rows and leaves the table as it was.
     """
     spark = df.sparkSession
     cols = []
@@ -135,8 +161,12 @@ def typed_append(df: DataFrame, name: str, schema: T.StructType = PRODUCT_TABLE_
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     typed = df.select(*cols)
+    content = [F.col(f.name) for f in schema.fields if not isinstance(f.dataType, T.TimestampType)]
+    rows, mixed = typed.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*content).cast("decimal(38,0)"))).first()
     path = os.path.join(location or default_location(spark), name)
-    typed.write.format(fmt).mode("append").option("path", path).saveAsTable(name)
+    typed.write.format(fmt).mode("overwrite").save(os.path.join(path, f"batch-{rows}-{abs(mixed or 0)}"))
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source=fmt, schema=schema, recursiveFileLookup="true")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -55,3 +55,24 @@ def test_export_replaces_only_the_named_table(spark, tmp_path):
     assert spark.read.parquet(os.path.join(root, "results")).count() == 2
     assert spark.read.parquet(os.path.join(root, "studies")).count() == 1
     assert sorted(os.listdir(os.path.join(root, "studies"))) == before
+
+
+def test_rows_are_written_once_and_shown_by_outcome(spark, tmp_path):
+    rows = spark.createDataFrame([(1, False), (2, True), (3, None)], "row_no int, failed boolean")
+    written, failed = sinks.write_by_outcome(rows, "failed", "outcomes", location=str(tmp_path))
+    clean = sinks.point_table(spark, "outcome_clean", written, "failed", False, rows.schema)
+    rejects = sinks.point_table(spark, "outcome_rejects", written, "failed", True, rows.schema)
+    assert failed and [r[0] for r in clean.collect()] == [1] and sorted(r[0] for r in rejects.collect()) == [2, 3]
+    assert os.listdir(tmp_path) == [os.path.basename(written)]
+    again, failed = sinks.write_by_outcome(rows.where("row_no = 1"), "failed", "outcomes", location=str(tmp_path))
+    assert not failed and sinks.point_table(spark, "outcome_rejects", again, "failed", True, rows.schema).count() == 0
+
+
+def test_the_same_batch_is_appended_once(spark, tmp_path):
+    columns = "STUDYID string, DIECPUR string, INSERT_DATE timestamp"
+    first = spark.createDataFrame([("a", "1.5", None), ("a", "1.5", None), ("b", "much", None)], columns)
+    second = spark.createDataFrame([("c", "2", None)], columns)
+    for batch in (first, second, first, first.selectExpr("STUDYID", "DIECPUR", "current_timestamp() INSERT_DATE")):
+        table = sinks.typed_append(batch, "append_products", location=str(tmp_path))
+    assert sorted(((r["STUDYID"], r["DIECPUR"]) for r in table.collect()), key=str) == [("a", 1.5), ("a", 1.5), ("b", None), ("c", 2.0)]
+    assert len(table.columns) == 12
