@@ -31,6 +31,8 @@ HASH_SEED = 42
 VOTE_ROWS = 1 << 16
 #: Cells up to this size are compared pair by pair, larger ones by search.
 SMALL_CELL = 32
+#: Cells beyond this size are divided further before the search.
+LARGE_CELL = 1024
 _ODD_BITS, _EVEN_BITS = 0x5555555555555555, -0x5555555555555556
 
 
@@ -118,15 +120,31 @@ def _search_cell(nodes: np.ndarray, prints: np.ndarray, counts: np.ndarray,
     return links
 
 
+def _divide_cell(nodes: np.ndarray, prints: np.ndarray, counts: np.ndarray,
+                 max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links of a large cell, found among fingerprints that agree in one of ``max_bits + 1`` sets of bits.
+
+    A close pair differs in fewer bits than there are sets, so no link is lost, and
+    unrelated fingerprints hardly ever meet.
+    """
+    links = []
+    for first in range(max_bits + 1):
+        shared = prints & np.uint64(sum(1 << bit for bit in range(first, 64, max_bits + 1)))
+        order = np.argsort(shared, kind="stable")
+        links += _links_in_cells(shared[order], nodes[order], prints[order], counts[order], max_bits, divided=True)
+    return links
+
+
 def _links_in_cells(cells: np.ndarray, nodes: np.ndarray, prints: np.ndarray, counts: np.ndarray,
-                    max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+                    max_bits: int, divided: bool = False) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links within each run of equal cells."""
     links = []
     starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
     sizes = np.diff(np.append(starts, len(cells)))
     for start, size in zip(starts[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL]):
         part = slice(start, start + size)
-        links += _search_cell(nodes[part], prints[part], counts[part], max_bits)
+        search = _divide_cell if size > LARGE_CELL and not divided else _search_cell
+        links += search(nodes[part], prints[part], counts[part], max_bits)
     last = np.repeat(starts + sizes, sizes)
     at = np.flatnonzero(np.repeat(sizes, sizes) <= SMALL_CELL)
     for step in range(1, SMALL_CELL):

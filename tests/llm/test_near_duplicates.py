@@ -10,7 +10,7 @@ from samples import SCHEMA, documents, odd_texts, with_clashes, words
 from xxhash import xxh64_intdigest
 
 from henhouse.llm.components import connected_components
-from henhouse.llm.simhash import fingerprint_links, near_duplicates, one_of_each_group
+from henhouse.llm.simhash import _links_in_cells, fingerprint_links, near_duplicates, one_of_each_group
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -94,3 +94,20 @@ def test_shared_ids_take_no_other_text_along(spark):
     one, two = " ".join(words(80, 50)), " ".join(words(81, 50))
     docs = spark.createDataFrame([(1, one), (2, one), (2, two), (None, two)], "doc_id long, text string")
     assert sorted(tuple(r) for r in one_of_each_group(docs).collect()) == [(1, one), (2, two)]
+
+
+def test_large_cells_lose_no_link():
+    random = np.random.default_rng(6)
+    prints = random.integers(0, 2**63, 6000).astype(np.uint64)
+    for k in range(0, 3000, 2):  # pairs at 0 to 4 bits, and one dense group
+        prints[k + 1] = prints[k] ^ np.uint64(sum(1 << int(b) for b in random.choice(64, k % 5, replace=False)))
+    for k in range(3001, 3400):
+        prints[k] = prints[3000] ^ np.uint64(1 << int(random.integers(64)))
+    nodes = np.arange(6000)
+    found = _links_in_cells(np.zeros(6000, np.int64), nodes, prints, prints, 4)
+    links = {tuple(sorted(pair)) for a, b in found for pair in zip(a.tolist(), b.tolist())}
+    assert all((k, k + 1) in links for k in range(0, 3000, 2))
+    group = {3000}
+    for _ in range(3):
+        group |= {x for pair in links if group & set(pair) for x in pair}
+    assert group == set(range(3000, 3400)) and all(np.bitwise_count(prints[a] ^ prints[b]) <= 4 for a, b in links)
