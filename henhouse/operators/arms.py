@@ -67,7 +67,7 @@ def arm_label(item: Column, base_name: Column) -> Column:
     """Readable arm label: tags and newlines removed, units completed, base feed first."""
     t = F.regexp_replace(item, "\n", " ")
     t = F.regexp_replace(t, r"T[1-9]\s*\+*", "")
-    t = F.regexp_replace(t, _BARE_FTU, "FTU/kg")
+    t = trim_ws(F.regexp_replace(t, _BARE_FTU, "FTU/kg"))
     return F.when(base_name.isNull() | t.contains(base_name), t) \
         .otherwise(F.concat(base_name, F.lit(" + "), t))
 

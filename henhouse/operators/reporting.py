@@ -145,22 +145,20 @@ def treatment_labels(summary: DataFrame) -> DataFrame:
 def treatment_timeline(labels: DataFrame, timeline: DataFrame, attributes: DataFrame) -> DataFrame:
     """Arm treatments with doses spread by phase, plus the phase timeline.
 
-    ``DIECPUR`` and ``DIETCON`` list every dose and every concentration with its
-    phase, in phase order: ``P1: 50, P1: 25, P2: 50``.
+    ``DIECPUR`` and ``DIETCON`` map each phase to the numbers of all its doses and
+    concentrations, in the order of products; a dose without a phase is under ``-``.
     """
-    ordered = F.array_sort(F.transform("doses", lambda d: F.struct(
-        _phase_no(d["phase"]).alias("n"), d["phase"].alias("phase"), d["dose"].alias("dose"), d["conc"].alias("conc"))))
-
-    def by_phase(value: str) -> Column:
-        return F.array_join(F.transform(F.filter(ordered, lambda d: d[value].isNotNull()), lambda d: F.concat(
-            F.coalesce(d["phase"], F.lit("-")), F.lit(": "), _num_text(d[value]))), ", ").alias(
-                {"dose": "DIECPUR", "conc": "DIETCON"}[value])
+    def by_phase(value: str, name: str) -> Column:
+        given = F.filter("doses", lambda d: d[value].isNotNull())
+        phases = F.array_distinct(F.transform(given, lambda d: F.coalesce(d["phase"], F.lit("-"))))
+        return F.map_from_arrays(phases, F.transform(phases, lambda phase: F.transform(
+            F.filter(given, lambda d: F.coalesce(d["phase"], F.lit("-")) == phase), lambda d: d[value]))).alias(name)
 
     arms = labels.select(
         "STUDYID", "BRAS", F.array_join("products", " & ").alias("TRT"), "DOSDUR", "DOSSTDTC",
         "DOSENDTC", "REGIME", "TRAITEMENT", F.lit(None).cast("string").alias("PHASE"),
         F.col("AGE_END").cast("int").alias("AGE_END"), F.col("AGE_ST").cast("int").alias("AGE_ST"),
-        by_phase("dose"), by_phase("conc"))
+        by_phase("dose", "DIECPUR"), by_phase("conc", "DIETCON"))
     arms = arms.join(attributes.select("STUDYID", "EXPSTDTC", "AGE", "AGEU"), "STUDYID", "left")
     phases = timeline.select("STUDYID", "PHASE", F.col("FDSTDTC").alias("DOSSTDTC"),
                              F.col("FDENDTC").alias("DOSENDTC"), "AGE_ST", "AGE_END", "EXPSTDTC")

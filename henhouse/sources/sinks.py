@@ -123,9 +123,12 @@ def export_model(tables: dict[str, DataFrame], root: str, *, fmt: str = "parquet
         if only is not None and name not in only:
             continue
         path = os.path.join(root, name)
+        if fmt == "csv":  # holds single values only
+            nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+            df = df.withColumns({column: F.to_json(column) for column in nested})
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
-            writer = writer.option("header", "true")
+            writer = writer.option("header", "true").option("escape", '"')
         writer.save(path)
         written[name] = path
     return written
