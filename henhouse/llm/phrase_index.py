@@ -106,8 +106,8 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in utf8_pieces(batch.column(1), SEGMENT_BYTES):
-                hashes, first_words = _hash_in_parts(data, offsets)
+            for rows, _, _ in utf8_pieces(batch.column(1), SEGMENT_BYTES):
+                hashes, first_words = hash_texts(batch.column(1)[rows])
                 segment = build_segment(hashes, first_words)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([uuid4().hex]),
@@ -121,28 +121,24 @@ def build_index(docs: DataFrame) -> DataFrame:
     return materialise(docs.select("doc_id", "text").mapInArrow(run, schema), "phrase-index")
 
 
-def _hash_in_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of many rows, worked out a few rows at a time to save memory."""
-    hashes, bounds, words = [], [np.zeros(1, np.int64)], 0
-    column = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(np.ascontiguousarray(offsets)),
-                                              pa.py_buffer(np.ascontiguousarray(data)))
-    for _, part, part_offsets in utf8_pieces(column):
-        found, first = word_hashes(part, part_offsets)
+def hash_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, one after another, and the first word of each; a few texts at a time to save memory."""
+    hashes, bounds, words = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for _, data, offsets in utf8_pieces(texts):
+        found, first = word_hashes(data, offsets)
         hashes.append(found)
         bounds.append(first[1:] + words)
         words += len(found)
     return np.concatenate(hashes), np.concatenate(bounds)
 
 
-def item_windows(items: list[tuple], window: int) -> list[tuple[object, np.ndarray]]:
-    """(item_id, word hashes) of every run of ``window`` words; shorter items are one run."""
-    found = []
-    ids = [item_id for item_id, _ in items]
-    for rows, data, offsets in utf8_pieces(pa.array([text for _, text in items], pa.large_string())):
-        hashes, bounds = word_hashes(data, offsets)
-        for item_id, a, b in zip(ids[rows], bounds[:-1], bounds[1:]):
-            found += [(item_id, hashes[k:min(k + window, b)]) for k in range(a, max(b - window, a) + 1) if a < b]
-    return found
+def item_windows(first_words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item, first word and size of every run of ``window`` words; shorter items are one run."""
+    counts = np.diff(first_words)
+    sizes = np.minimum(counts, window)
+    runs = np.where(counts > 0, counts - sizes + 1, 0)
+    item = np.repeat(np.arange(len(counts)), runs)
+    return item, np.arange(len(item)) + (first_words[:-1] - np.cumsum(runs) + runs)[item], sizes[item]
 
 
 def merged_spans(places: np.ndarray, size: int,
@@ -178,15 +174,13 @@ def find_items_near(index: DataFrame, items: DataFrame, window: int = 13, span:
 def _search(index: DataFrame, items: DataFrame, window: int, span: int | None) -> DataFrame:
     """Exact matches of the items' windows, or proximity matches if there is a ``span``.
 
-    Items are sought in passes of bounded size over the index: the driver and
-    every task hold one pass's items at a time.
+    Items are sought in passes of bounded size over the index. The matches of a
+    pass are written before the next one starts, so the driver and every task
+    hold the words of one pass's items at a time, each word once.
     """
-    def searcher(windows: list[tuple[object, np.ndarray]], id_type: pa.DataType):
-        sizes = np.array([len(words) for _, words in windows])
-        firsts = np.concatenate([[0], np.cumsum(sizes)])
-        words = np.concatenate([words for _, words in windows])
-
+    def searcher(ids: list, words: np.ndarray, first_words: np.ndarray, id_type: pa.DataType):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items, starts, sizes = item_windows(first_words, window)
             for row in (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(batch.num_rows)):
                 segment = Segment(np.concatenate([[0], np.cumsum(row["doc_words"])]).astype(np.int64),
                                   np.frombuffer(row["terms"], np.uint64),
@@ -197,12 +191,12 @@ def _search(index: DataFrame, items: DataFrame, window: int, span: int | None) -
                 terms = np.searchsorted(segment.terms, words)
                 missing = np.concatenate([[0], np.cumsum(~_within(words, segment.terms))])
                 found: dict = {}
-                for k in np.flatnonzero(missing[firsts[1:]] == missing[firsts[:-1]]):
-                    part = slice(firsts[k], firsts[k + 1])
+                for k in np.flatnonzero(missing[starts + sizes] == missing[starts]):
+                    part = slice(starts[k], starts[k] + sizes[k])
                     at = find_phrase(segment, words[part], terms[part]) if span is None \
                         else _near(segment, terms[part], span)
                     if len(at):
-                        found.setdefault((windows[k][0], int(sizes[k]) if span is None else 1), []).append(at)
+                        found.setdefault((ids[items[k]], int(sizes[k]) if span is None else 1), []).append(at)
                 for (item_id, size), places in found.items():
                     spans = merged_spans(np.concatenate(places), size, segment.first_words)
                     rows = len(spans[0])
@@ -220,9 +214,10 @@ def _search(index: DataFrame, items: DataFrame, window: int, span: int | None) -
     found = index.sparkSession.createDataFrame([], schema)
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        windows = item_windows([tuple(r) for r in part.select("item_id", "text").collect()], window)
-        if windows:
-            found = found.union(index.mapInArrow(searcher(windows, to_arrow_type(id_type)), schema))
+        sought = part.where(F.octet_length("text") > 0).select("item_id", "text").toArrow()
+        if sought.num_rows:
+            run = searcher(sought["item_id"].to_pylist(), *hash_texts(sought["text"]), to_arrow_type(id_type))
+            found = found.union(materialise(index.mapInArrow(run, schema), "phrase-matches"))
     return found
 
 
