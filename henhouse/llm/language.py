@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from henhouse.llm.text_arrays import utf8_pieces, word_spans
+from henhouse.llm.text_arrays import between_words, utf8_pieces, word_spans
 from henhouse.session import package_on_workers
 
 #: Trigrams fall into this many counters per language.
@@ -27,6 +27,8 @@ ROUNDS = 12
 #: Log-likelihood that one more language must gain, per log of the word count.
 PENALTY = 1.5
 UNDETERMINED = "und"
+#: Words of one long text weighed at once.
+BLOCK_WORDS = 1 << 18
 
 #: Bytes of words: letters a-z and non-ASCII characters; the rest separates.
 _LETTER = np.zeros(256, dtype=bool)
@@ -61,11 +63,12 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist())
             for rows, data, offsets in utf8_pieces(pc.utf8_lower(batch.column(0))):
-                keys, firsts, bounds = trigrams(data, offsets)
-                owner = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts[bounds]))
-                for lang in np.unique(langs[rows]).tolist():
-                    own = keys[(langs[rows] == lang)[owner]]
-                    totals[lang] = totals.get(lang, 0) + np.bincount(own, minlength=BUCKETS)
+                for part, part_offsets in between_words(data, offsets, _LETTER):
+                    keys, firsts, bounds = trigrams(part, part_offsets)
+                    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts[bounds]))
+                    for lang in np.unique(langs[rows]).tolist():
+                        own = keys[(langs[rows] == lang)[owner]]
+                        totals[lang] = totals.get(lang, 0) + np.bincount(own, minlength=BUCKETS)
         for lang, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used),
@@ -81,6 +84,27 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
+def word_log_likelihoods(data: np.ndarray, offsets: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of every word in every language, and the first word of each text."""
+    found, bounds = [np.zeros((0, logs.shape[1]), logs.dtype)], np.zeros(len(offsets), np.int64)
+    for part, part_offsets in between_words(data, offsets, _LETTER):
+        keys, firsts, part_bounds = trigrams(part, part_offsets)
+        if len(keys):
+            found.append(np.add.reduceat(logs[keys], firsts[:-1], axis=0))
+        bounds += part_bounds
+    return np.concatenate(found), bounds
+
+
+def _blocks(firsts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The words of several texts at once, or of one long text block by block."""
+    if len(firsts) > 2:
+        yield slice(0, firsts[-1]), firsts
+        return
+    for at in range(0, firsts[-1], BLOCK_WORDS):
+        stop = min(at + BLOCK_WORDS, firsts[-1])
+        yield slice(at, stop), np.array([0, stop - at])
+
+
 def _fit(likelihoods: np.ndarray, firsts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the allowed languages in each text, and the texts' log-likelihoods.
 
@@ -90,11 +114,17 @@ def _fit(likelihoods: np.ndarray, firsts: np.ndarray, allowed: np.ndarray) -> tu
     sizes = np.diff(firsts)
     shares = allowed / allowed.sum(axis=1, keepdims=True)
     for _ in range(ROUNDS):
-        joint = likelihoods * np.repeat(shares, sizes, axis=0)
-        joint /= joint.sum(axis=1, keepdims=True)
-        shares = np.add.reduceat(joint, firsts[:-1], axis=0) / sizes[:, None]
-    mixed = (likelihoods * np.repeat(shares, sizes, axis=0)).sum(axis=1)
-    return shares, np.add.reduceat(np.log(mixed), firsts[:-1])
+        total = np.zeros(allowed.shape)
+        for words, own in _blocks(firsts):
+            joint = likelihoods[words] * np.repeat(shares, np.diff(own), axis=0)
+            joint /= joint.sum(axis=1, keepdims=True)
+            total += np.add.reduceat(joint, own[:-1], axis=0)
+        shares = total / sizes[:, None]
+    gained = np.zeros(len(sizes))
+    for words, own in _blocks(firsts):
+        mixed = (likelihoods[words] * np.repeat(shares, np.diff(own), axis=0)).sum(axis=1)
+        gained += np.add.reduceat(np.log(mixed), own[:-1])
+    return shares, gained
 
 
 def infer_mixtures(word_logs: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +138,7 @@ def infer_mixtures(word_logs: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarra
     relative = np.maximum(word_logs - top, -30)
     likelihoods = np.exp(relative)
     sizes, count = np.diff(firsts), word_logs.shape[1]
-    single = np.add.reduceat(relative, firsts[:-1], axis=0)
+    single = np.add.reduceat(relative, firsts[:-1], axis=0, dtype=np.float64)
     chosen = np.eye(count)[single.argmax(axis=1)]
     selected, best = chosen.copy(), single.max(axis=1).astype(np.float64)
     full, bound = _fit(likelihoods, firsts, np.ones((len(sizes), count)))
@@ -155,11 +185,10 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray],
         mixtures: list[dict] = [{} for _ in names]
         known = lettered.to_numpy(zero_copy_only=False).astype(bool)
         for rows, data, offsets in utf8_pieces(pc.utf8_lower(texts)):
-            keys, firsts, bounds = trigrams(data, offsets)
+            words, bounds = word_log_likelihoods(data, offsets, logs)
             usable = np.flatnonzero(known[rows] & (np.diff(bounds) > 0)) if langs else np.zeros(0, int)
             if not len(usable):
                 continue
-            words = np.add.reduceat(logs[keys], firsts[:-1], axis=0)
             kept = np.repeat(np.isin(np.arange(len(offsets) - 1), usable), np.diff(bounds))
             shares, full = infer_mixtures(words[kept], np.concatenate([[0], np.cumsum(np.diff(bounds)[usable])]))
             picks = shares.argmax(axis=1)

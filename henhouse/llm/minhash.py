@@ -23,6 +23,8 @@ from henhouse.session import package_on_workers
 #: Bins of a fingerprint (a power of two) and bits kept of each; 128 bytes together.
 BINS, BITS = 256, 4
 _EMPTY = np.uint64(2**64 - 1)
+#: Words of one long text whose shingles are hashed at once.
+BLOCK_WORDS = 1 << 20
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +62,17 @@ def fill_empty(bins: np.ndarray) -> np.ndarray:
 
 def sketch(data: np.ndarray, offsets: np.ndarray, shingle_words: int) -> np.ndarray:
     """Packed fingerprints, one row of bytes per text."""
-    hashes, owner = shingle_hashes(*word_hashes(data, offsets), shingle_words)
+    words, bounds = word_hashes(data, offsets)
+    blocks = [(words, bounds)]
+    if len(bounds) == 2:  # one text: blocks overlap by a shingle less a word, so each shingle is in one
+        starts = range(0, max(len(words) - shingle_words, 0) + 1, BLOCK_WORDS)
+        parts = [words[at:at + BLOCK_WORDS + shingle_words - 1] for at in starts]
+        blocks = [(part, np.array([0, len(part)])) for part in parts]
     bins = np.full((len(offsets) - 1) * BINS, _EMPTY)
-    cell = owner * BINS + (hashes % np.uint64(BINS)).astype(np.int64)
-    np.minimum.at(bins, cell, hashes // np.uint64(BINS))
+    for block in blocks:
+        hashes, owner = shingle_hashes(*block, shingle_words)
+        cell = owner * BINS + (hashes % np.uint64(BINS)).astype(np.int64)
+        np.minimum.at(bins, cell, hashes // np.uint64(BINS))
     low = (fill_empty(bins.reshape(-1, BINS)) % np.uint64(1 << BITS)).astype(np.uint8)
     return low[:, ::2] << BITS | low[:, 1::2]
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; one longer text is handled alone.
+#: Bytes of text handled at once; one longer text is handled alone, block by block.
 PIECE_BYTES = 1 << 20
 
 #: A-Z to a-z, every other byte unchanged.
@@ -50,6 +50,36 @@ def utf8_pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[sl
         row = stop
 
 
+def between_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut one long text into blocks of about ``PIECE_BYTES``, each as (bytes, offsets).
+
+    Runs of bytes for which the table ``inside`` holds stay whole. A piece of
+    several texts comes back as it is.
+    """
+    at = 0
+    while len(offsets) == 2 and len(data) - at > PIECE_BYTES:
+        gaps = np.flatnonzero(~inside[data[at:at + PIECE_BYTES]])
+        if len(gaps):
+            stop = at + int(gaps[-1]) + 1
+        else:  # one run longer than a block
+            gap = ~inside[data[at:]]
+            stop = at + int(gap.argmax()) + 1 if gap.any() else len(data)
+        yield data[at:stop], np.array([0, stop - at])
+        at = stop
+    yield data[at:], np.array([0, len(data) - at]) if at else offsets
+
+
+def count_bytes(kind: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each row the table ``kind`` holds for."""
+    before, total = np.zeros(len(offsets), np.int64), 0
+    for at in range(0, len(data), PIECE_BYTES):
+        sums = np.cumsum(kind[data[at:at + PIECE_BYTES]])
+        rows = slice(*np.searchsorted(offsets, [at, at + len(sums)], "right"))
+        before[rows] = total + sums[offsets[rows] - at - 1]
+        total += sums[-1]
+    return np.diff(before)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray,
                inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the runs where ``inside`` holds, cut at row borders.
@@ -73,21 +103,38 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(name: str, factor: int, size: int) -> np.ndarray:
-    if len(_POWERS.get(name, ())) < size:
-        powers = np.full(max(size, PIECE_BYTES + 1), factor, np.uint64)
+def _powers(name: str, factor: int) -> np.ndarray:
+    if len(_POWERS.get(name, ())) <= PIECE_BYTES:
+        powers = np.full(PIECE_BYTES + 1, factor, np.uint64)
         powers[0] = 1
         _POWERS[name] = np.multiply.accumulate(powers)
     return _POWERS[name]
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, equal for equal bytes anywhere."""
-    up = _powers("up", _FACTOR, len(data) + 1)
-    down = _powers("down", pow(_FACTOR, -1, 2**64), len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * down[starts])
+    """A 64-bit hash of each span's bytes, equal for equal bytes anywhere.
+
+    Spans ascend and do not overlap. The sums over all bytes before a span's
+    start and end are worked out block by block, so a long text needs little
+    memory beside its spans.
+    """
+    inverse = pow(_FACTOR, -1, 2**64)
+    up, down = _powers("up", _FACTOR), _powers("down", inverse)
+    opened, closed, shift = (np.zeros(len(starts), np.uint64) for _ in range(3))
+    total = 0
+    for at in range(0, len(data), PIECE_BYTES):
+        codes = _BYTE_CODES[data[at:at + PIECE_BYTES]]
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * up[:len(codes)], out=sums[1:])
+        if at:
+            sums = sums * np.uint64(pow(_FACTOR, at, 2**64)) + np.uint64(total)
+        total = int(sums[-1])
+        rows = slice(*np.searchsorted(starts, [at, at + len(codes)]))
+        opened[rows] = sums[starts[rows] - at]
+        shift[rows] = down[starts[rows] - at] * np.uint64(pow(inverse, at, 2**64))
+        rows = slice(*np.searchsorted(ends, [at, at + len(codes)], "right"))
+        closed[rows] = sums[ends[rows] - at]
+    return scramble((closed - opened) * shift)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from henhouse.llm.text_arrays import LOWER, hash_spans, utf8_pieces, word_spans
+from henhouse.llm.text_arrays import LOWER, count_bytes, hash_spans, utf8_pieces, word_spans
 from henhouse.session import package_on_workers
 
 #: Names of the statistics, in the order of their columns.
@@ -33,6 +33,8 @@ _SHARES = (_kind((65, 90)), _kind((97, 122)), _kind((48, 57)), _kind((128, 255))
 
 def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Number of different hashes in each row."""
+    if len(bounds) == 2:
+        return np.array([len(np.unique(hashes))])
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
@@ -44,9 +46,7 @@ def describe(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row of statistics per text; all zero for an empty one."""
     sizes = np.diff(offsets)
     columns = [np.log1p(sizes)]
-    for kind in _SHARES:
-        sums = np.concatenate([[0], np.cumsum(kind[data])])
-        columns.append((sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1))
+    columns += [count_bytes(kind, data, offsets) / np.maximum(sizes, 1) for kind in _SHARES]
     folded = LOWER[data]
     starts, ends, words = word_spans(data, offsets, ~_SPACE[data])
     lengths = np.concatenate([[0], np.cumsum(ends - starts)])
