@@ -146,11 +146,14 @@ def model_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The reporting model: studies, pens, treatments, products and results."""
     g = G.growth_performance(read_table(spark, root, "pen_periods"), read_table(spark, root, "deaths"),
                              read_table(spark, root, "pen_weights"))
+    b = block(spark, root)
+    products = R.product_phases(TA.trial_arms(b))  # the arms are worked out once for three tables
+    labels = R.treatment_labels(R.arm_summary(products))
     return {
         "studies": study_dimension(spark, root),
-        "pens": pen_dimension(spark, root),
-        "treatments": treatment_timeline(spark, root),
-        "products": product_phases(spark, root),
+        "pens": R.pen_dimension(subjects.demographics(spark, root), labels, "REGIME"),
+        "treatments": R.treatment_timeline(labels, P.phase_timeline(b), subjects.study_attributes(spark, root)),
+        "products": products.select(*R.PRODUCT_COLUMNS),
         "results": A.analysis_table(A.phase_results(g)),
     }
 
