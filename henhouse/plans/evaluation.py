@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from henhouse.functions.keys import pool_id, study_id, with_study_id
+from henhouse.functions.keys import pool_id, with_study_id
 from henhouse.operators import entry as E
 from henhouse.operators import evaluation as V
 from henhouse.operators import growth as G
@@ -137,6 +137,8 @@ def study_stages(spark: SparkSession, root: str) -> list[Stage]:
     doses = with_study_id(P.label_values(grid, "Dose")).where(dose_mode(F.col("value")) == "mixed")
     lots = with_study_id(P.lot_references(grid)).where("error IS NOT NULL")
     arms = with_study_id(P.label_values(grid, P.ARMS_LABEL)).where("value IS NOT NULL")
+    # a short list that the report reads several times; else each time would go through all weighings
+    weighed = with_study_id(sinks.cut_lineage(weighings.select("study_code").distinct())).select("study_id").distinct()
     return [
         Stage("growth", periods.select("study_id").distinct(),
               uncounted.select("study_id", F.lit("no pen period has an initial bird count").alias("reason")),
@@ -147,8 +149,7 @@ def study_stages(spark: SparkSession, root: str) -> list[Stage]:
                   lots.select("study_id", F.concat(F.lit("lots: "), "error"))),
               trial_arms_with_errors(grid)[0], "STUDYID",
               arms.groupBy("study_id").agg(F.countDistinct("value").alias("n"))),
-        Stage("demographics", weighings.select("study_code").distinct().select(study_id(F.col("study_code")).alias("study_id")).distinct(),
-              none, subjects.demographics(spark, root), "STUDYID"),
+        Stage("demographics", weighed, none, subjects.demographics(spark, root), "STUDYID"),
     ]
 
 

@@ -52,3 +52,9 @@ def test_usual_and_odd_codes_have_one_id(spark):
              "21AAAA24": "2021-AAAA-024", "21AAAA1234 ": "2021-AAAA-1234", "21A1B2": "21A1B2", "": "", None: None}
     rows = spark.createDataFrame([(code,) for code in codes], "code string").select("code", study_id(F.col("code")))
     assert dict(map(tuple, rows.collect())) == codes
+
+
+def test_report_does_not_go_through_the_weighings(spark, root):
+    inputs = evaluation.study_stages(spark, root)[3].inputs
+    assert sorted(r[0] for r in inputs.collect()) == ["2021-CD-007", "2022-AB-001"]
+    assert "weighings.parquet" not in inputs._jdf.queryExecution().executedPlan().toString()
