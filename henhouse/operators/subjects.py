@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, with_study_id
 from henhouse.functions.text import to_long
+from henhouse.session import tasks_for
 
-BIRD = ["study_id", "pen", "animal_no"]
+PEN = ["study_id", "pen"]
+BIRD = [*PEN, "animal_no"]
 
 DM_COLUMNS = ["STUDYID", "BRTHDTC", "DOMAIN", "AGEU", "SBSTRAIN", "SPECIES", "STRAIN", "SITEID",
               "SUBJID", "EUPOOLID", "USUBJID", "RFSTDAT", "RFSTTIM", "RFSTDTC", "AGE", "ARMCD",
@@ -47,8 +49,7 @@ def animal_roster(weighings: DataFrame) -> DataFrame:
     """One row per bird: first treatment, arm, birth date and rings; earliest weighing."""
     w = (with_study_id(weighings).withColumn("ring", live_ring())
          .where(F.col("pen").isNotNull() & F.col("animal_no").isNotNull()))
-    return (w.repartition(*BIRD).dropDuplicates(BIRD + ["row_no"])
-            .groupBy(*BIRD)
+    return (w.repartition(tasks_for(weighings), *PEN).groupBy(*BIRD)  # copies of a row change no first or least value
             .agg(_first_nn("treatment").alias("treatment"), _first_nn("arm").alias("arm"),
                  _first_nn("birth_date").alias("birth_date"),
                  F.min("weigh_date").alias("first_date"),

@@ -58,3 +58,9 @@ def test_report_does_not_go_through_the_weighings(spark, root):
     inputs = evaluation.study_stages(spark, root)[3].inputs
     assert sorted(r[0] for r in inputs.collect()) == ["2021-CD-007", "2022-AB-001"]
     assert "weighings.parquet" not in inputs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_birds_are_gathered_in_more_tasks(weighings, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    birds = D.animal_roster(weighings)
+    assert birds.count() == 200 and birds.rdd.getNumPartitions() == 13
