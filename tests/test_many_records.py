@@ -64,3 +64,10 @@ def test_birds_are_gathered_in_more_tasks(weighings, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
     birds = D.animal_roster(weighings)
     assert birds.count() == 200 and birds.rdd.getNumPartitions() == 13
+
+
+def test_large_tables_are_spread_over_more_tasks(spark, root, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    weights = growth.pen_weights_from_birds(spark, root)
+    assert weights.rdd.getNumPartitions() == 13
+    assert {tuple(r)[3:] for r in weights.collect()} == {(20, 50.5, 1010.0)} and weights.count() == 30
