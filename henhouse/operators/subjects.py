@@ -33,12 +33,15 @@ def _first_nn(c: str) -> Column:
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("row_no")))
 
 
-_DEAD_OR_SPARE = r"(?i)mort|remplacant"
+_DEAD_OR_SPARE = ("mort", "remplacant")
 
 
 def live_ring() -> Column:
     """The second ring, else the first; words in place of a number are no ring."""
-    return F.coalesce(*[F.when(~F.col(c).rlike(_DEAD_OR_SPARE), F.col(c)) for c in ("ring_2", "ring_1")])
+    def word(c: str) -> Column:
+        dead, spare = (F.contains(F.lower(c), F.lit(text)) for text in _DEAD_OR_SPARE)
+        return dead | spare
+    return F.coalesce(*[F.when(~word(c), F.col(c)) for c in ("ring_2", "ring_1")])
 
 
 def _ring_key(ring: Column) -> Column:

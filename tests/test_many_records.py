@@ -71,3 +71,10 @@ def test_large_tables_are_spread_over_more_tasks(spark, root, monkeypatch):
     weights = growth.pen_weights_from_birds(spark, root)
     assert weights.rdd.getNumPartitions() == 13
     assert {tuple(r)[3:] for r in weights.collect()} == {(20, 50.5, 1010.0)} and weights.count() == 30
+
+
+def test_words_are_found_among_rings_without_patterns(spark):
+    rings = spark.createDataFrame([("12", None), ("MORT", "7"), ("Remplacant 3", "mort le 5"), (None, "x9")],
+                                  "ring_2 string, ring_1 string").select(D.live_ring())
+    assert [r[0] for r in rings.collect()] == ["12", "7", None, "x9"]
+    assert "RLIKE" not in rings._jdf.queryExecution().optimizedPlan().toString()
