@@ -78,3 +78,17 @@ def test_words_are_found_among_rings_without_patterns(spark):
                                   "ring_2 string, ring_1 string").select(D.live_ring())
     assert [r[0] for r in rings.collect()] == ["12", "7", None, "x9"]
     assert "RLIKE" not in rings._jdf.queryExecution().optimizedPlan().toString()
+
+
+def runs_by_file(rows) -> list[int]:
+    """Number of written files that hold rows of each run of neighbouring numbers."""
+    run = F.floor(F.col("row_no") / session.RUN_LENGTH).alias("run")
+    return [r[1] for r in rows.select(run, F.input_file_name()).distinct().groupBy("run").count().collect()]
+
+
+def test_checked_rows_stay_beside_their_neighbours(spark, root, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "RUN_LENGTH", 20)
+    assert jobs.quarantine_split(spark, root, str(tmp_path)).count() == 0
+    checked = spark.table("weighings_checked")
+    assert checked.count() == 600 and len(checked.inputFiles()) > 1
+    assert runs_by_file(checked) == [1] * 30
