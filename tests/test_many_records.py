@@ -92,3 +92,10 @@ def test_checked_rows_stay_beside_their_neighbours(spark, root, monkeypatch, tmp
     checked = spark.table("weighings_checked")
     assert checked.count() == 600 and len(checked.inputFiles()) > 1
     assert runs_by_file(checked) == [1] * 30
+
+
+def test_published_rows_stay_beside_their_neighbours(spark, root, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "RUN_LENGTH", 20)
+    published = jobs.publish_gate(spark, root, str(tmp_path))
+    assert published.count() == 600 and len(published.inputFiles()) > 1
+    assert runs_by_file(published) == [1] * 30
