@@ -99,3 +99,8 @@ def test_published_rows_stay_beside_their_neighbours(spark, root, monkeypatch, t
     published = jobs.publish_gate(spark, root, str(tmp_path))
     assert published.count() == 600 and len(published.inputFiles()) > 1
     assert runs_by_file(published) == [1] * 30
+
+
+def test_identifiers_take_one_shuffle(weighings):
+    identifiers = D.subject_identifiers(weighings)
+    assert identifiers.count() == 200 and shuffles(identifiers) == 1
