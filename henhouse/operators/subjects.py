@@ -69,9 +69,10 @@ def study_attributes(ts: DataFrame) -> DataFrame:
 
 
 def _dm_base(roster: DataFrame, attributes: DataFrame, site: str) -> DataFrame:
-    d = roster.join(attributes.withColumnRenamed("STUDYID", "study_id"), "study_id", "left")
+    # numbered first, while the birds of a pen are still together
     n = F.row_number().over(Window.partitionBy("study_id", "pen", "first_date").orderBy("animal_no"))
-    return (d.withColumn("n", n)
+    return (roster.withColumn("n", n)
+            .join(attributes.withColumnRenamed("STUDYID", "study_id"), "study_id", "left")
             .withColumn("EUPOOLID", pool_id(F.col("study_id"), F.col("pen"), site))
             .withColumn("RFSTDTC", F.col("EXPSTDTC")))
 

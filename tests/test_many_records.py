@@ -104,3 +104,9 @@ def test_published_rows_stay_beside_their_neighbours(spark, root, monkeypatch, t
 def test_identifiers_take_one_shuffle(weighings):
     identifiers = D.subject_identifiers(weighings)
     assert identifiers.count() == 200 and shuffles(identifiers) == 1
+
+
+def test_birds_are_numbered_where_they_were_gathered(spark, weighings):
+    attributes = spark.createDataFrame([("2022-AB-001", *["1"] * 8)], ["STUDYID", *D.STUDY_ATTRIBUTES])
+    birds = D.demographics(D.animal_roster(weighings), F.broadcast(attributes))
+    assert birds.count() == 200 and shuffles(birds) == 1
