@@ -116,7 +116,7 @@ def demographics_ringed(roster: DataFrame, attributes: DataFrame,
 def subject_identifiers(weighings: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """SEND SI: temporary key of every ringed bird mapped to its ring-based key."""
     w = with_study_id(weighings).withColumn("ring", live_ring()).where(F.col("ring").isNotNull())
-    rings = (w.repartition(*PEN).groupBy(*PEN, "ring")  # copies of a row change neither value
+    rings = (w.repartition(tasks_for(weighings), *PEN).groupBy(*PEN, "ring")  # copies of a row change neither value
              .agg(_first_nn("arm").alias("arm"), F.min("weigh_date").alias("first_date")))
     n = F.row_number().over(Window.partitionBy("study_id", "pen", "first_date")
                             .orderBy(F.col("arm").asc_nulls_last(), "ring"))

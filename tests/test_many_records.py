@@ -110,3 +110,8 @@ def test_birds_are_numbered_where_they_were_gathered(spark, weighings):
     attributes = spark.createDataFrame([("2022-AB-001", *["1"] * 8)], ["STUDYID", *D.STUDY_ATTRIBUTES])
     birds = D.demographics(D.animal_roster(weighings), F.broadcast(attributes))
     assert birds.count() == 200 and shuffles(birds) == 1
+
+
+def test_identifiers_are_spread_over_more_tasks(weighings, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    assert D.subject_identifiers(weighings).rdd.getNumPartitions() == 13
