@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from henhouse.functions.keys import study_id
+from henhouse.functions.keys import stored_study_id, study_id
 from henhouse.functions.text import (first_digits, normalize_name, to_long,
                                      round_half_up, trim_ws)
 from henhouse.session import ship_with_tasks, tasks_for
@@ -260,7 +260,7 @@ def value_profile_approx(weighings: DataFrame, rsd: float = 0.01) -> DataFrame:
     spreads over tasks.
     """
     tasks, precision = tasks_for(weighings), math.ceil(2 * math.log2(1.04 / rsd))
-    w = weighings.select(study_id(F.col("study_code")).alias("study_id"), "pen", "animal_no", "row_no",
+    w = weighings.select(stored_study_id("study_code").alias("study_id"), "pen", "animal_no", "row_no",
                          F.col("weight").isNull().alias("blank"))
     exact = (w.repartition(tasks, "study_id", "row_no").dropDuplicates(["study_id", "row_no"]).groupBy("study_id")
              .agg(F.count("*").alias("n_rows"), F.count_if("blank").alias("n_null_weight")))

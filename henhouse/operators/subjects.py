@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, with_study_id
+from henhouse.functions.keys import DEFAULT_SITE, pad_number, pool_id, stored_study_id, with_study_id
 from henhouse.functions.text import to_long
 from henhouse.session import tasks_for
 
@@ -50,7 +50,7 @@ def _ring_key(ring: Column) -> Column:
 
 def animal_roster(weighings: DataFrame) -> DataFrame:
     """One row per bird: first treatment, arm, birth date and rings; earliest weighing."""
-    w = (with_study_id(weighings).withColumn("ring", live_ring())
+    w = (weighings.withColumns({"study_id": stored_study_id("study_code"), "ring": live_ring()})
          .where(F.col("pen").isNotNull() & F.col("animal_no").isNotNull()))
     return (w.repartition(tasks_for(weighings), *PEN).groupBy(*BIRD)  # copies of a row change no first or least value
             .agg(_first_nn("treatment").alias("treatment"), _first_nn("arm").alias("arm"),
@@ -115,7 +115,7 @@ def demographics_ringed(roster: DataFrame, attributes: DataFrame,
 
 def subject_identifiers(weighings: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """SEND SI: temporary key of every ringed bird mapped to its ring-based key."""
-    w = with_study_id(weighings).withColumn("ring", live_ring()).where(F.col("ring").isNotNull())
+    w = weighings.withColumns({"study_id": stored_study_id("study_code"), "ring": live_ring()}).where(F.col("ring").isNotNull())
     rings = (w.repartition(tasks_for(weighings), *PEN).groupBy(*PEN, "ring")  # copies of a row change neither value
              .agg(_first_nn("arm").alias("arm"), F.min("weigh_date").alias("first_date")))
     n = F.row_number().over(Window.partitionBy("study_id", "pen", "first_date")

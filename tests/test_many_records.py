@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from test_dirty_rows import table
 
 from henhouse import session
-from henhouse.functions.keys import study_id
+from henhouse.functions.keys import stored_study_id, study_id
 from henhouse.operators import subjects as D
 from henhouse.operators.quality import value_profile_approx
 from henhouse.plans import evaluation, growth, jobs
@@ -50,8 +50,8 @@ def test_profile_sketches_stay_small(spark, weighings):
 def test_usual_and_odd_codes_have_one_id(spark):
     codes = {"22-1-MEGA": "2022-MEGA-001", " 22-1-MEGA\n": "2022-MEGA-001", "22-0012-A_B": "2022-A_B-012", "2-7-AB": "2002-AB-007",
              "21AAAA24": "2021-AAAA-024", "21AAAA1234 ": "2021-AAAA-1234", "21A1B2": "21A1B2", "": "", None: None}
-    rows = spark.createDataFrame([(code,) for code in codes], "code string").select("code", study_id(F.col("code")))
-    assert dict(map(tuple, rows.collect())) == codes
+    rows = spark.createDataFrame([(code,) for code in codes], "code string").select("code", study_id(F.col("code")), stored_study_id("code"))
+    assert {r[0]: r[1] for r in rows.collect()} == {r[0]: r[2] for r in rows.collect()} == codes
 
 
 def test_report_does_not_go_through_the_weighings(spark, root):
