@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from henhouse.functions.keys import stored_study_id
 from henhouse.operators import analysis as A
 from henhouse.operators import arms as TA
 from henhouse.operators import growth as G
@@ -13,8 +14,8 @@ from henhouse.operators import reporting as R
 from henhouse.operators import subjects as D
 from henhouse.operators import summary as S
 from henhouse.plans import subjects
-from henhouse.plans.protocol import block, trial_summary
-from henhouse.session import scratch_path
+from henhouse.plans.protocol import block, study_attribute_parameters, trial_summary
+from henhouse.session import materialise, scratch_path
 from henhouse.sources import sinks
 from henhouse.sources.tables import read_table
 
@@ -144,17 +145,20 @@ def control_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def model_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The reporting model: studies, pens, treatments, products and results."""
-    g = G.growth_performance(read_table(spark, root, "pen_periods"), read_table(spark, root, "deaths"),
-                             read_table(spark, root, "pen_weights"))
+    g = G.growth_performance(*[read_table(spark, root, name).withColumn("study_id", stored_study_id("study_code"))
+                               for name in ("pen_periods", "deaths", "pen_weights")])
+    phases = materialise(A.phase_results(g), "phases")  # read for the phases and for their spans
     b = block(spark, root)
+    attributes = materialise(D.study_attributes(study_attribute_parameters(spark, root, b)), "study-attributes")
     products = R.product_phases(TA.trial_arms(b))  # the arms are worked out once for three tables
     labels = R.treatment_labels(R.arm_summary(products))
     return {
         "studies": study_dimension(spark, root),
-        "pens": R.pen_dimension(subjects.demographics(spark, root), labels, "REGIME"),
-        "treatments": R.treatment_timeline(labels, P.phase_timeline(b), subjects.study_attributes(spark, root)),
+        "pens": R.pen_dimension(D.demographics(D.animal_roster(read_table(spark, root, "weighings")), attributes),
+                                labels, "REGIME"),
+        "treatments": R.treatment_timeline(labels, P.phase_timeline(b), attributes),
         "products": products.select(*R.PRODUCT_COLUMNS),
-        "results": A.analysis_table(A.phase_results(g)),
+        "results": A.analysis_table(phases),
     }
 
 

@@ -12,7 +12,7 @@ from henhouse import session
 from henhouse.functions.keys import stored_study_id, study_id
 from henhouse.operators import subjects as D
 from henhouse.operators.quality import value_profile_approx
-from henhouse.plans import evaluation, growth, jobs
+from henhouse.plans import evaluation, growth, jobs, reporting
 from henhouse.sources.tables import SCHEMAS
 
 
@@ -49,7 +49,8 @@ def test_profile_sketches_stay_small(spark, weighings):
 
 def test_usual_and_odd_codes_have_one_id(spark):
     codes = {"22-1-MEGA": "2022-MEGA-001", " 22-1-MEGA\n": "2022-MEGA-001", "22-0012-A_B": "2022-A_B-012", "2-7-AB": "2002-AB-007",
-             "21AAAA24": "2021-AAAA-024", "21AAAA1234 ": "2021-AAAA-1234", "21A1B2": "21A1B2", "": "", None: None}
+             "21AAAA24": "2021-AAAA-024", "21AAAA1234 ": "2021-AAAA-1234", "21A1B2": "21A1B2", "": "", None: None,
+             "22-1-AB  ": "2022-AB-001", "21CD7 ": "2021-CD-007"}
     rows = spark.createDataFrame([(code,) for code in codes], "code string").select("code", study_id(F.col("code")), stored_study_id("code"))
     assert {r[0]: r[1] for r in rows.collect()} == {r[0]: r[2] for r in rows.collect()} == codes
 
@@ -115,3 +116,9 @@ def test_birds_are_numbered_where_they_were_gathered(spark, weighings):
 def test_identifiers_are_spread_over_more_tasks(weighings, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
     assert D.subject_identifiers(weighings).rdd.getNumPartitions() == 13
+
+
+def test_model_works_out_study_attributes_once(spark, root, monkeypatch):
+    calls, attributes = [], D.study_attributes
+    monkeypatch.setattr(D, "study_attributes", lambda parameters: calls.append(parameters) or attributes(parameters))
+    assert reporting.model_tables(spark, root)["pens"].count() == 10 and len(calls) == 1
