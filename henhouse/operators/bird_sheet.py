@@ -42,9 +42,8 @@ def weighings_long(sheet: DataFrame, id_columns: list[str]) -> DataFrame:
     periods = weight_columns(sheet.columns)
     if not periods:
         raise ValueError("sheet has no live-weight columns")
-    values = [F.col(f"`{c}`").try_cast("double").alias(c) for c in periods]
-    typed = sheet.select(*[F.col(f"`{c}`") for c in id_columns], *values)
-    long = typed.unpivot(id_columns, list(periods), "header", "weight")
-    period_of = F.create_map(*[x for c, p in periods.items() for x in (F.lit(c), F.lit(p))])
-    return (long.where(F.col("weight").isNotNull())
-            .select(*id_columns, period_of[F.col("header")].alias("period"), "weight"))
+    # Each weight comes with the number of its period, so no row has to look its header up.
+    cells = [x for c, p in periods.items() for x in (F.lit(p), F.col(f"`{c}`").try_cast("double"))]
+    long = sheet.select(*[F.col(f"`{c}`") for c in id_columns],
+                        F.stack(F.lit(len(periods)), *cells).alias("period", "weight"))
+    return long.where(F.col("weight").isNotNull())

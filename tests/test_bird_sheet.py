@@ -40,3 +40,10 @@ def test_sheet_without_weights_is_refused(spark):
     sheet = spark.createDataFrame([(1, "a")], "animal_no int, note string")
     with pytest.raises(ValueError):
         B.weighings_long(sheet, ["animal_no"])
+
+
+def test_no_weighing_looks_its_period_up(spark):
+    sheet = spark.createDataFrame([(1, 40.0, 450.0)], "animal_no int, `PV début` double, `PV fin P1` double")
+    long = B.weighings_long(sheet, ["animal_no"])
+    assert [tuple(r) for r in long.collect()] == [(1, 0, 40.0), (1, 1, 450.0)]
+    assert "keys:" not in long._jdf.queryExecution().executedPlan().toString()
