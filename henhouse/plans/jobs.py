quarantine_split: hold fewer weighings in each task

Symptom: With more than 100 million weighings, quarantine_split spilled everything it shuffled to disk.
Evidence: On 124 million weighings (1.1 GB, 8 cores, 6 GB heap) the 12 tasks that read the table held up to 1208 MB each and spilled 3050 MB, about 2800 MB per GB read; the tasks that write held up to 285 MB.
Fix: The table is read in as many pieces as the shuffle has partitions, which follows its row count, and passed and failed rows go to two open files instead of being sorted by outcome first.
Effect: at 1 GB of input CPU 1650 -> 1586 s, shuffle 3.02 -> 3.02 GB, spill 2.26 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 1174 -> 151 MB; at 6 GB of input CPU 8693 -> 8534 s, shuffle 18.17 -> 18.17 GB, spill 17.69 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1174 -> 151 MB; with hot keys, at 1 GB of input CPU 1644 -> 1641 s, shuffle 3.63 -> 3.63 GB, spill 3.41 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 1107 -> 151 MB.

@@ -19,7 +19,7 @@ from henhouse.operators import protocol as P
 from henhouse.operators import quality as Q
 from henhouse.operators import subjects as D
 from henhouse.plans import cleaning, protocol, subjects
-from henhouse.session import distinct_records
+from henhouse.session import distinct_records, session_setting, tasks_for
 from henhouse.sources import sinks
 from henhouse.sources import workbooks as W
 from henhouse.sources.tables import read_table
@@ -127,10 +127,14 @@ def quarantine_split(spark: SparkSession, root: str, location: str | None = None
     published only when no row failed. All three show parts of one folder, so the
     weighings are written once. Returns the quarantined rows.
     """
-    checked = Q.validate_rows(distinct_records(read_table(spark, root, "weighings")), cleaning.RING_RULES)
+    weighings = read_table(spark, root, "weighings")
+    tasks = tasks_for(weighings)
+    checked = Q.validate_rows(distinct_records(weighings, tasks=tasks), cleaning.RING_RULES)
     checked = (checked.withColumn("fail_reason", F.when(F.size("fail_reasons") > 0, F.array_join("fail_reasons", "; ")))
                .withColumn("failed", F.col("fail_reason").isNotNull()).drop("fail_reasons"))
-    written, any_failed = sinks.write_by_outcome(checked, "failed", "weighings_by_outcome", location=location)
+    # Cut by bytes, a piece of the table has many million rows, which its task would hold or spill to shuffle them.
+    with session_setting(spark, "spark.sql.files.minPartitionNum", tasks):
+        written, any_failed = sinks.write_by_outcome(checked, "failed", "weighings_by_outcome", location=location)
     clean = checked.drop("fail_reason").schema
     sinks.point_table(spark, "weighings_checked", written, "failed", False, clean)
     failed = sinks.point_table(spark, "weighings_quarantine", written, "failed", True, checked.schema)

@@ -122,14 +122,29 @@ def tasks_for(table: DataFrame) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_TASK))
 
 
-def distinct_records(table: DataFrame, number: str = "row_no") -> DataFrame:
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Have Spark setting ``name`` at ``value`` for what runs within the ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def distinct_records(table: DataFrame, number: str = "row_no", tasks: int | None = None) -> DataFrame:
     """One row of each record number, which copies of a row share.
 
     Rows move in runs of neighbouring numbers: those are alike, so the shuffle
-    and what is written from it compress far better than scattered rows.
+    and what is written from it compress far better than scattered rows. They go
+    to ``tasks`` partitions, by default as many as :func:`tasks_for` says.
     """
     run = F.floor(F.col(number) / RUN_LENGTH)
-    return (table.withColumn("_run", run).repartition(tasks_for(table), "_run")
+    return (table.withColumn("_run", run).repartition(tasks or tasks_for(table), "_run")
             .dropDuplicates(["_run", number]).drop("_run"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from henhouse.session import scratch_path
+from henhouse.session import scratch_path, session_setting
 
 
 def default_location(spark: SparkSession) -> str:
@@ -78,7 +78,9 @@ def write_by_outcome(checked: DataFrame, failed_flag: str, name: str, *, locatio
     spark = checked.sparkSession
     path = os.path.join(location or default_location(spark), f"{name}-{uuid.uuid4().hex}")
     flagged = checked.withColumn(failed_flag, F.coalesce(F.col(failed_flag), F.lit(True)))
-    flagged.write.format(fmt).partitionBy(failed_flag).save(path)
+    # Both files of a task are open at once; else it would hold all its rows to sort them by outcome.
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 2):
+        flagged.write.format(fmt).partitionBy(failed_flag).save(path)
     outcomes = spark.read.schema(flagged.schema).format(fmt).load(path)
     return path, not outcomes.where(F.col(failed_flag)).isEmpty()
 

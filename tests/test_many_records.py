@@ -13,7 +13,8 @@ from henhouse.functions.keys import stored_study_id, study_id
 from henhouse.operators import subjects as D
 from henhouse.operators.quality import value_profile_approx
 from henhouse.plans import evaluation, growth, jobs, reporting
-from henhouse.sources.tables import SCHEMAS
+from henhouse.sources import sinks
+from henhouse.sources.tables import SCHEMAS, read_table
 
 
 def shuffles(df) -> int:
@@ -102,6 +103,22 @@ def test_published_rows_stay_beside_their_neighbours(spark, root, monkeypatch, t
     assert runs_by_file(published) == [1] * 30
 
 
+def test_weighings_are_read_in_small_pieces_when_checked(spark, weighings, monkeypatch, tmp_path):
+    weighings.repartition(12).write.parquet(f"{tmp_path}/weighings.parquet")
+    stored, pieces, write = read_table(spark, str(tmp_path), "weighings"), [], sinks.write_by_outcome
+
+    def write_and_note(*args, **options):
+        pieces.append(stored.select("*").rdd.getNumPartitions())
+        return write(*args, **options)
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(sinks, "write_by_outcome", write_and_note)
+    assert jobs.quarantine_split(spark, str(tmp_path), str(tmp_path / "tables")).count() == 0
+    assert spark.table("weighings_checked").count() == 600
+    assert pieces == [12] and stored.select("*").rdd.getNumPartitions() < 12
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_identifiers_take_one_shuffle(weighings):
     identifiers = D.subject_identifiers(weighings)
     assert identifiers.count() == 200 and shuffles(identifiers) == 1
