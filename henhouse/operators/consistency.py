@@ -22,7 +22,8 @@ def domain_findings(demographics: DataFrame, identifiers: DataFrame, pens: DataF
     a start date. A study without fault has no row.
 
     Birds are counted by value first, so the checks between tables compare
-    distinct values, except for subject keys, of which every bird has its own.
+    distinct values. Every bird has its own subject key, so counting makes those
+    no fewer: they are dealt out by key once, which both of their checks use.
     """
     def counted(rows: DataFrame, value: str) -> DataFrame:
         return rows.where(F.col(value).isNotNull()).groupBy("STUDYID", F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
@@ -30,7 +31,8 @@ def domain_findings(demographics: DataFrame, identifiers: DataFrame, pens: DataF
     def finding(rule: str, rows: DataFrame, value: Column | str = "value") -> DataFrame:
         return rows.select(F.lit(rule).alias("rule"), "STUDYID", F.col(value).alias("value"), F.col("n").cast("long").alias("n"))
 
-    subjects = counted(demographics, "USUBJID")
+    subjects = counted(demographics.select("STUDYID", "USUBJID").repartition("USUBJID"), "USUBJID")
+    unknown = identifiers.join(subjects.select(F.col("value").alias("OSUBJID")), "OSUBJID", "left_anti")
     arms = P.label_values(block, P.ARMS_LABEL).select(
         study_id(F.col("study_code")).alias("STUDYID"), F.concat(F.lit("R"), to_long(F.col("arm"))).alias("value")).distinct()
     known_sets = sets.select(F.col("studyid").alias("STUDYID"), F.col("setcd").alias("value")).distinct()
@@ -39,7 +41,7 @@ def domain_findings(demographics: DataFrame, identifiers: DataFrame, pens: DataF
     key = ["STUDYID", "value"]
     return reduce(DataFrame.unionByName, [
         finding("DM subject repeated", subjects.where("n > 1")),
-        finding("SI subject not in DM", counted(identifiers, "OSUBJID").join(subjects.select("value"), "value", "left_anti")),
+        finding("SI subject not in DM", counted(unknown, "OSUBJID")),
         finding("DM arm not in protocol", counted(demographics, "ARMCD").join(arms, key, "left_anti")),
         finding("DM set not in TX", counted(demographics, "SETCD").join(known_sets, key, "left_anti")),
         finding("DM start missing", unstarted.where("STUDYID IS NOT NULL"), "STUDYID"),

@@ -5,6 +5,7 @@ All records are made up; expected values are worked out by hand.
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -17,6 +18,7 @@ from henhouse.operators.growth import growth_performance
 from henhouse.operators.sheet_growth import audit, sheet_growth, sheet_pen_periods, unreadable_sheets
 from henhouse.operators.study_run import Stage, run_report
 from henhouse.plans.evaluation import refresh_growth
+from henhouse.sources.sinks import cut_lineage
 from henhouse.sources.tables import SCHEMAS
 
 
@@ -145,6 +147,20 @@ def test_each_rule_finds_its_fault(spark, grid):
         ("DM set not in TX", s, "7", 1), ("DM start missing", s, s, 1), ("pen without subjects", s, "p2", 1)])
 
 
+def test_subject_keys_are_compared_after_one_shuffle_a_table(spark, grid):
+    columns = "STUDYID string, USUBJID string, EUPOOLID string, ARMCD string, SETCD string, RFSTDTC string"
+    rest = ("p1", None, None, "2022-01-01")
+    birds = [("A", "b1", *rest), ("A", "b1", *rest), ("B", "b1", *rest), (None, "b2", *rest), (None, "b2", *rest), ("A", None, *rest), ("A", None, *rest)]
+    keys = [("C", "b1"), ("A", "b2"), ("A", "b3"), ("A", "b3"), ("B", "b3"), (None, "b4"), ("A", None)]
+    found = domain_findings(cut_lineage(spark.createDataFrame(birds, columns)), spark.createDataFrame(keys, "STUDYID string, OSUBJID string"),
+                            spark.createDataFrame([], "study_id string, EUPOOLID string"), grid, table(spark, "set_params", []))
+    assert set(map(tuple, found.collect())) == {
+        ("DM subject repeated", "A", "b1", 2), ("DM subject repeated", None, "b2", 2),
+        ("SI subject not in DM", "A", "b3", 2), ("SI subject not in DM", "B", "b3", 1), ("SI subject not in DM", None, "b4", 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*SUBJID", plan)) == 2
+
+
 def test_late_deaths_change_their_pens_only(spark):
     pens = table(spark, "pen_periods", [{"study_code": "22-1-AB", "pen": pen, "period": p, "arm": 1, "n_initial": 10,
                                          "crate_gross": [1000.0 * p], "crate_tare": [0.0]} for pen in (1, 2) for p in (1, 2)])
